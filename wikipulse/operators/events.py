@@ -93,3 +93,62 @@ def late_events(records: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
                     fe.as_string(doc, "$.type").alias("type"), event_time.alias("event_time"), "kafka_ts")
             .where(F.col("event_time").isNotNull() & (lag_us > F.lit(max_lag_seconds * 1_000_000)))
             .withColumn("lag_seconds", F.floor(lag_us / F.lit(1_000_000)).cast("bigint")))
+
+
+# DuckDB statements over a ``change_events`` view.  A valid event is a value
+# that parses as JSON and is an object; an edit has the JSON string "edit"
+# as its top-level type.
+EVENTS_SQL_CTE = """
+decoded AS MATERIALIZED (
+  SELECT *, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_valid
+  FROM change_events
+), classified AS MATERIALIZED (
+  SELECT *, CASE WHEN is_valid THEN coalesce(json_type(value, '$.type') = 'VARCHAR'
+                                             AND json_extract_string(value, '$.type') = 'edit', false)
+                 ELSE false END AS is_edit
+  FROM decoded
+)"""
+
+EVENT_QUARANTINE_SQL = f"""
+WITH {EVENTS_SQL_CTE}
+SELECT kafka_partition, kafka_offset, value FROM classified WHERE NOT is_valid
+"""
+
+EVENT_VALIDITY_COUNTS_SQL = f"""
+WITH {EVENTS_SQL_CTE}
+SELECT count(*) AS records, count(*) FILTER (WHERE is_valid) AS valid_events,
+       count(*) FILTER (WHERE NOT is_valid) AS rejected, count(*) FILTER (WHERE is_edit) AS edits,
+       count(*) FILTER (WHERE CASE WHEN is_edit THEN coalesce(json_type(value, '$.title') <> 'NULL', false)
+                                   ELSE false END) AS edits_with_title
+FROM classified
+"""
+
+EDIT_LOG_SQL = f"""
+WITH {EVENTS_SQL_CTE}
+SELECT replace(value, chr(10), ' ') AS line FROM classified WHERE is_edit
+"""
+
+WIKI_EDIT_FILTER_SQL = f"""
+WITH {EVENTS_SQL_CTE}
+SELECT replace(value, chr(10), ' ') AS line FROM classified
+WHERE is_edit AND json_extract_string(value, '$.wiki') = 'enwiki'
+"""
+
+EDITS_WITH_TITLE_SQL = f"""
+WITH {EVENTS_SQL_CTE}
+SELECT kafka_partition, kafka_offset, json_extract_string(value, '$.title') AS title,
+       replace(value, chr(10), ' ') AS line
+FROM classified WHERE is_edit AND coalesce(json_type(value, '$.title') <> 'NULL', false)
+"""
+
+LATE_EVENT_REPORT_SQL = f"""
+WITH {EVENTS_SQL_CTE}, timed AS (
+  SELECT kafka_partition, kafka_offset, json_extract_string(value, '$.wiki') AS wiki,
+         json_extract_string(value, '$.type') AS type,
+         TRY_CAST(json_extract_string(value, '$.meta.dt') AS TIMESTAMPTZ) AS event_time, kafka_ts
+  FROM classified WHERE is_valid
+)
+SELECT kafka_partition, kafka_offset, wiki, type, event_time, kafka_ts,
+       CAST(floor((epoch_us(kafka_ts) - epoch_us(event_time)) / 1000000) AS BIGINT) AS lag_seconds
+FROM timed WHERE event_time IS NOT NULL AND epoch_us(kafka_ts) - epoch_us(event_time) > CAST(3600 AS BIGINT) * 1000000
+"""

@@ -67,3 +67,38 @@ def rows_per_date(facts: DataFrame) -> DataFrame:
 
 __all__ = ["fact_schema", "fact_sample", "rows_per_project", "top_projects", "null_audit",
            "null_project_rows", "project_filter", "rows_per_date", "top_n"]
+
+
+# DuckDB statements of the checks over a ``pageview_facts`` view.
+ROWS_PER_PROJECT_SQL = """
+SELECT project, count(*) AS row_count FROM pageview_facts GROUP BY project
+"""
+
+TOP_PROJECTS_SQL = """
+SELECT project, count(*) AS row_count FROM pageview_facts GROUP BY project
+ORDER BY row_count DESC, project ASC NULLS LAST LIMIT 10
+"""
+
+NULL_AUDIT_SQL = """
+SELECT count(*) FILTER (WHERE project IS NULL) AS null_project_count,
+       count(*) FILTER (WHERE page_title IS NULL) AS null_title_count
+FROM pageview_facts
+"""
+
+NULL_PROJECT_ROWS_SQL = """
+SELECT project, page_title, view_counts, view_date FROM pageview_facts WHERE project IS NULL
+"""
+
+FACT_DATE_SLICE_SQL = """
+SELECT project, page_title, view_counts, view_date FROM pageview_facts WHERE view_date = DATE '2024-03-01'
+"""
+
+FACT_PROJECT_FILTER_SQL = """
+SELECT project, page_title, view_counts, view_date FROM pageview_facts WHERE project = 'en'
+"""
+
+ROWS_PER_DATE_SQL = """
+SELECT view_date, count(*) AS row_count, sum(view_counts)::BIGINT AS total_views,
+       count(*) FILTER (WHERE view_counts IS NULL) AS null_views
+FROM pageview_facts GROUP BY view_date
+"""

@@ -72,3 +72,51 @@ def hours_without_data(landed: DataFrame, lines: DataFrame, first_day: date, las
                .where(F.col("shard").isNotNull() & F.col("view_date").isNotNull() & F.col("hour").isNotNull())
                .distinct())
     return expected.join(arrived, ["shard", "view_date", "hour"], "left_anti")
+
+
+# DuckDB statements over ``landed_files`` and ``dump_lines`` views.
+EMPTY_LANDED_FILES_SQL = """
+WITH latest AS (
+  SELECT path, max({'t': landed_at, 's': size_bytes}) AS l FROM landed_files GROUP BY path
+)
+SELECT path, l.s AS size_bytes, l.t AS landed_at FROM latest
+WHERE path NOT IN (SELECT DISTINCT path FROM dump_lines)
+"""
+
+_EXPECTED_SQL_CTE = """
+shards AS (
+  SELECT DISTINCT regexp_extract(path, 'shard-[0-9]{4}') AS shard FROM landed_files
+  WHERE regexp_matches(path, 'shard-[0-9]{4}')
+), days AS (
+  SELECT CAST(d AS DATE) AS view_date FROM generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY) t(d)
+), hours AS (
+  SELECT CAST(h AS INTEGER) AS hour FROM range(0, 24) t(h)
+), expected AS (
+  SELECT shard, view_date, hour,
+         'pageviews-' || strftime(view_date, '%Y%m%d') || '-' || lpad(CAST(hour AS VARCHAR), 2, '0') || '0000.gz' AS filename
+  FROM shards, days, hours
+)"""
+
+PENDING_DUMP_FILES_SQL = f"""
+WITH {_EXPECTED_SQL_CTE.replace('{first}', '2024-03-01').replace('{last}', '2024-03-16')}, have AS (
+  SELECT DISTINCT regexp_extract(path, 'shard-[0-9]{{4}}') AS shard, regexp_extract(path, '[^/]*$') AS filename
+  FROM landed_files
+)
+SELECT e.shard, e.view_date, e.hour, e.filename,
+       '{DEFAULT_BASE_URL}/' || strftime(e.view_date, '%Y') || '/' || strftime(e.view_date, '%Y-%m') || '/' || e.filename AS url,
+       '/landing/pageviews/' || e.shard || '/' || strftime(e.view_date, '%Y/%m/%d') || '/' || e.filename AS path
+FROM expected e ANTI JOIN have h ON e.shard = h.shard AND e.filename = h.filename
+"""
+
+DUMP_HOURS_WITHOUT_DATA_SQL = f"""
+WITH {_EXPECTED_SQL_CTE.replace('{first}', '2024-03-01').replace('{last}', '2024-03-14')}, files AS (
+  SELECT DISTINCT path, regexp_extract(path, '[^/]*$') AS file_name FROM dump_lines
+), arrived AS (
+  SELECT DISTINCT regexp_extract(path, 'shard-[0-9]{{4}}') AS shard,
+         TRY_CAST(try_strptime(regexp_extract(file_name, '([0-9]{{8}})', 1), '%Y%m%d') AS DATE) AS view_date,
+         TRY_CAST(regexp_extract(regexp_extract(file_name, '(?s)[0-9]{{8}}(.*)', 1), '^[^-]*-([0-9]{{2}})', 1) AS INTEGER) AS hour
+  FROM files
+)
+SELECT e.shard, e.view_date, e.hour FROM expected e
+ANTI JOIN arrived a ON e.shard = a.shard AND e.view_date = a.view_date AND e.hour = a.hour
+"""

@@ -66,3 +66,56 @@ def distinct_pages_per_project_day(facts: DataFrame) -> DataFrame:
     """Exact distinct non-null titles per ``(view_date, project)``."""
     return (facts.where(F.col("project").isNotNull() & F.col("view_date").isNotNull())
             .groupBy("view_date", "project").agg(F.count_distinct("page_title").alias("pages")))
+
+
+# DuckDB statements of the roll-ups over a ``pageview_facts`` view.
+DAILY_PROJECT_VIEWS_SQL = """
+SELECT view_date, project, count(*) AS rows, coalesce(sum(view_counts), 0)::BIGINT AS total_views
+FROM pageview_facts GROUP BY view_date, project
+"""
+
+DAILY_PAGE_VIEWS_SQL = """
+SELECT view_date, project, page_title, coalesce(sum(view_counts), 0)::BIGINT AS total_views, count(*) AS fact_rows
+FROM pageview_facts GROUP BY view_date, project, page_title
+"""
+
+TOP_PAGES_PER_PROJECT_DAY_SQL = """
+WITH totals AS (
+  SELECT view_date, project, page_title, sum(view_counts)::BIGINT AS total_views
+  FROM pageview_facts
+  WHERE view_date IS NOT NULL AND project IS NOT NULL AND page_title IS NOT NULL AND view_counts IS NOT NULL
+  GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY view_date, project ORDER BY total_views DESC, page_title) AS rank
+  FROM totals
+)
+SELECT view_date, project, CAST(rank AS INTEGER) AS rank, page_title, total_views FROM ranked WHERE rank <= 10
+"""
+
+PROJECT_VIEWS_DAY_OVER_DAY_SQL = """
+WITH daily AS (
+  SELECT project, view_date, coalesce(sum(view_counts), 0)::BIGINT AS total_views
+  FROM pageview_facts WHERE project IS NOT NULL AND view_date IS NOT NULL GROUP BY ALL
+)
+SELECT d.project, d.view_date, d.total_views, p.total_views AS prev_views, d.total_views - p.total_views AS change
+FROM daily d LEFT JOIN daily p ON p.project = d.project AND p.view_date = d.view_date - INTERVAL 1 DAY
+"""
+
+PAGE_VIEWS_ROLLING_7D_SQL = """
+WITH daily AS (
+  SELECT project, page_title, view_date, coalesce(sum(view_counts), 0)::BIGINT AS total_views
+  FROM pageview_facts
+  WHERE project IS NOT NULL AND page_title IS NOT NULL AND view_date IS NOT NULL GROUP BY ALL
+)
+SELECT d.project, d.page_title, d.view_date, d.total_views, sum(w.total_views)::BIGINT AS views_7d,
+       CAST(count(*) AS INTEGER) AS days_present
+FROM daily d JOIN daily w
+  ON w.project = d.project AND w.page_title = d.page_title
+ AND w.view_date BETWEEN d.view_date - INTERVAL 6 DAY AND d.view_date
+GROUP BY d.project, d.page_title, d.view_date, d.total_views
+"""
+
+DISTINCT_PAGES_PER_PROJECT_DAY_SQL = """
+SELECT view_date, project, count(DISTINCT page_title) AS pages
+FROM pageview_facts WHERE project IS NOT NULL AND view_date IS NOT NULL GROUP BY view_date, project
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wikipulse.functions import events as fe
 from wikipulse.operators import events as ops
+from wikipulse.operators.dumps import PARSED_LINES_SQL_CTE
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -72,3 +73,51 @@ def viewed_and_edited_pages(facts: DataFrame, records: DataFrame, sites: DataFra
              .groupBy("wiki", "view_date", "page_title").agg(F.count(F.lit(1)).alias("edits")))
     return views.join(edits, ["wiki", "view_date", "page_title"], "inner") \
         .select("wiki", "view_date", "page_title", "views", "edits")
+
+
+# DuckDB statements over ``pageview_facts``, ``dump_lines``, ``change_events``
+# and ``wiki_sites`` views.
+_CODES_SQL_CTE = """
+codes AS (
+  SELECT dump_code AS code, 'desktop' AS platform, db_name, family FROM wiki_sites WHERE dump_code IS NOT NULL
+  UNION ALL
+  SELECT mobile_code AS code, 'mobile' AS platform, db_name, family FROM wiki_sites WHERE mobile_code IS NOT NULL
+)"""
+
+VIEWS_BY_FAMILY_PLATFORM_SQL = f"""
+WITH {_CODES_SQL_CTE}
+SELECT f.view_date, c.family, c.platform, coalesce(sum(f.view_counts), 0)::BIGINT AS total_views,
+       count(DISTINCT c.db_name) AS wikis
+FROM pageview_facts f JOIN codes c ON f.project = c.code
+WHERE f.view_date IS NOT NULL
+GROUP BY f.view_date, c.family, c.platform
+"""
+
+UNKNOWN_PROJECT_CODES_SQL = f"""
+WITH {PARSED_LINES_SQL_CTE}, {_CODES_SQL_CTE}
+SELECT project, count(*) AS lines, coalesce(sum(view_counts), 0)::BIGINT AS total_views,
+       count(DISTINCT path) AS files
+FROM typed WHERE project IS NOT NULL AND project NOT IN (SELECT code FROM codes)
+GROUP BY project
+"""
+
+VIEWED_AND_EDITED_PAGES_SQL = f"""
+WITH {_CODES_SQL_CTE}, views AS (
+  SELECT c.db_name AS wiki, f.view_date, f.page_title, coalesce(sum(f.view_counts), 0)::BIGINT AS views
+  FROM pageview_facts f JOIN codes c ON f.project = c.code
+  WHERE f.view_date IS NOT NULL AND f.page_title IS NOT NULL
+  GROUP BY ALL
+), valid AS MATERIALIZED (
+  SELECT value FROM change_events WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+), edit_events AS (
+  SELECT json_extract_string(value, '$.wiki') AS wiki,
+         CAST(TRY_CAST(json_extract_string(value, '$.meta.dt') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS view_date,
+         replace(json_extract_string(value, '$.title'), ' ', '_') AS page_title
+  FROM valid
+  WHERE json_type(value, '$.type') = 'VARCHAR' AND json_extract_string(value, '$.type') = 'edit'
+), edits AS (
+  SELECT wiki, view_date, page_title, count(*) AS edits FROM edit_events
+  WHERE wiki IS NOT NULL AND view_date IS NOT NULL AND page_title IS NOT NULL GROUP BY ALL
+)
+SELECT wiki, view_date, page_title, views, edits FROM views JOIN edits USING (wiki, view_date, page_title)
+"""

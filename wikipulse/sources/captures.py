@@ -19,9 +19,11 @@ CAPTURE_SCHEMA = StructType([
 
 
 def read_capture_table_stream(spark: SparkSession, path: str, file_glob: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Streaming capture rows from Parquet files of ``(capture_file, received_at, body)``."""
     reader = spark.readStream.schema(CAPTURE_SCHEMA)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

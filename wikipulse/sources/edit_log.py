@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.errors import AnalysisException
+
+from wikipulse.session import path_exists
 
 LOG_SCHEMA = StructType([StructField("line", StringType())])
 
@@ -15,10 +16,7 @@ def read_edit_log(spark: SparkSession, log_dir: str, missing_ok: bool = False) -
     The log is a folder of per-batch subfolders of text files.  With
     ``missing_ok`` an absent log reads as empty instead of raising.
     """
-    try:
-        return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true") \
-            .option("pathGlobFilter", "*.txt").text(log_dir).withColumnRenamed("value", "line")
-    except AnalysisException as exc:
-        if missing_ok and ("PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)):
-            return spark.createDataFrame([], LOG_SCHEMA)
-        raise
+    if missing_ok and not path_exists(spark, log_dir):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true") \
+        .option("pathGlobFilter", "*.txt").text(log_dir).withColumnRenamed("value", "line")

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
-from pyspark.errors import AnalysisException
+
+from wikipulse.session import path_exists
 
 # Column order as the table reads back: the partition column comes last.
 FACT_SCHEMA = StructType([
@@ -24,12 +25,9 @@ def read_fact_table(spark: SparkSession, path: str, day: date | None = None) ->
     On a ``view_date``-partitioned table the date filter prunes to that one
     partition directory.  A missing table reads as empty.
     """
-    try:
-        df = spark.read.schema(FACT_SCHEMA).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], FACT_SCHEMA)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], FACT_SCHEMA)
+    df = spark.read.schema(FACT_SCHEMA).parquet(path)
     if day is not None:
         df = df.where(F.col("view_date") == F.lit(day))
     return df
