@@ -44,9 +44,9 @@ def _to_long(field: Column) -> Column:
     return F.when(field.rlike(_INTEGER), field.try_cast("bigint"))
 
 
-def dump_line_fields(line: Column) -> list[Column]:
-    """The four field values of a line (null when empty or missing) and a flag
-    telling whether tokens follow the fourth field.
+def dump_line_tokens(line: Column) -> Column:
+    """Struct of the four field texts of a line (null when empty or missing)
+    and ``extra``, telling whether tokens follow the fourth field.
 
     Lines without a double quote take a plain split; only lines that contain
     a quote pay for the full pattern.  Exactly one of a field's three content
@@ -54,29 +54,34 @@ def dump_line_fields(line: Column) -> list[Column]:
     """
     has_quote = F.instr(line, '"') > 0
     parts = F.split(line, " ", 5)
+    names = ("project", "page_title", "views", "size")
     fields = []
-    for k in range(4):
-        plain = F.try_element_at(parts, F.lit(k + 1))
+    for k, name in enumerate(names):
         quoted = F.concat(*[F.regexp_extract(line, DUMP_LINE_PATTERN, 4 * k + g) for g in (1, 2, 3)])
-        fields.append(F.nullif(F.when(has_quote, quoted).otherwise(plain), F.lit("")))
+        plain = F.try_element_at(parts, F.lit(k + 1))
+        fields.append(F.nullif(F.when(has_quote, quoted).otherwise(plain), F.lit("")).alias(name))
     extra = F.when(has_quote, F.regexp_extract(line, DUMP_LINE_PATTERN, 16) == " ").otherwise(F.size(parts) > 4)
-    return fields + [extra]
+    return F.struct(*fields, extra.alias("extra"))
+
+
+def typed_fields(tokens: Column) -> list[Column]:
+    """Typed ``project, page_title, view_counts, response_size`` from a token struct."""
+    return [tokens["project"].alias("project"), tokens["page_title"].alias("page_title"),
+            _to_long(tokens["views"]).alias("view_counts"), _to_long(tokens["size"]).alias("response_size")]
 
 
 def parse_dump_line(line: Column) -> Column:
-    """Struct ``(project, page_title, view_counts, response_size)`` of a line."""
-    project, title, views, size, _ = dump_line_fields(line)
-    return F.struct(
-        project.alias("project"),
-        title.alias("page_title"),
-        _to_long(views).alias("view_counts"),
-        _to_long(size).alias("response_size"),
-    )
+    """Struct ``(project, page_title, view_counts, response_size)`` of a line.
+
+    For whole tables prefer ``operators.dumps.parse_dump_lines``, which
+    computes the tokens once per line in a separate projection.
+    """
+    return F.struct(*typed_fields(dump_line_tokens(line)))
 
 
 def has_extra_tokens(line: Column) -> Column:
     """True when a line has more than four space-separated fields outside quotes."""
-    return dump_line_fields(line)[4]
+    return dump_line_tokens(line)["extra"]
 
 
 def base_name(path: Column) -> Column:

@@ -8,11 +8,11 @@ from wikipulse.operators import edits as oe
 from wikipulse.operators import events as oev
 from wikipulse.operators import sites as osites
 from wikipulse.plans.fact_checks import _facts
-from wikipulse.sources.tables import CHANGE_EVENTS, WIKI_SITES, read_table
+from wikipulse.sources.tables import CHANGE_EVENTS, WIKI_SITES, read_parsed_table, read_table
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, CHANGE_EVENTS)
+    return read_parsed_table(spark, tables_dir, CHANGE_EVENTS)
 
 
 def event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

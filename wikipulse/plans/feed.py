@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wikipulse.operators import feed as ofeed
-from wikipulse.sources.tables import FEED_CAPTURES, read_table
+from wikipulse.sources.tables import FEED_CAPTURES, read_parsed_table, read_table
 
 
 def sse_frame_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frames = ofeed.decode_frames(read_table(spark, tables_dir, FEED_CAPTURES))
+    frames = ofeed.decode_frames(read_parsed_table(spark, tables_dir, FEED_CAPTURES))
     return frames.select("capture_file", "frame_no", "event", "event_id", "data")
 
 
 def feed_error_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ofeed.error_frames(ofeed.decode_frames(read_table(spark, tables_dir, FEED_CAPTURES)))
+    return ofeed.error_frames(ofeed.decode_frames(read_parsed_table(spark, tables_dir, FEED_CAPTURES)))

@@ -19,3 +19,22 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table; columns keep their stored names and types."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer partitions.
+
+    A table stored as one large row group is read by a single task, so the
+    CPU-heavy parsing that follows would run on one core.  Scans that already
+    give at least one partition per core are returned unchanged, so large
+    inputs never pay for the extra round-robin shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_parsed_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """``read_table`` for inputs whose rows are parsed (dump lines, JSON, captures)."""
+    return spread(read_table(spark, tables_dir, name))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wikipulse.operators import feed as ofeed
 from wikipulse.sinks.batch_writers import BatchWriter
+from wikipulse.sources.tables import spread
 from wikipulse.streaming.runner import AVAILABLE_NOW, run_to_end, start_foreach_batch
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ class FeedRelay:
         return int(obs.get.get("n", 0))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        frames = ofeed.classify_frames(ofeed.decode_frames(batch)).persist()
+        frames = ofeed.classify_frames(ofeed.decode_frames(spread(batch))).persist()
         try:
             relayed = frames.where(F.col("kind") == "relay").select(
                 "capture_file", "frame_no", F.col("data").alias("value"))
