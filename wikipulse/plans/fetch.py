@@ -79,3 +79,24 @@ def fetch_files(manifest: DataFrame, parallelism: int = 8, timeout: float = 30.0
     """
     return (manifest.select("url", "path").repartition(parallelism)
             .mapInPandas(_fetch_partition(timeout), FETCH_RESULT_SCHEMA))
+
+
+def fetch_days(spark, landing_root: str, first_day, last_day=None, base_url: str | None = None,
+               parallelism: int = 8, timeout: float = 30.0) -> DataFrame:
+    """Fetch the hourly files of some days into one landing root; rerun-safe.
+
+    Builds the expected files for ``landing_root``, drops those already
+    landed (any size), downloads the rest and returns the fetch results,
+    computed once.
+    """
+    from pyspark.sql import functions as F
+
+    from wikipulse.operators.landing import DEFAULT_BASE_URL, expected_files
+    from wikipulse.sources.landing import list_landed_files
+
+    last_day = last_day or first_day
+    roots = spark.createDataFrame([(landing_root.rstrip("/"),)], "root string")
+    expected = expected_files(roots, first_day, last_day, base_url or DEFAULT_BASE_URL)
+    landed = list_landed_files(spark, landing_root).select(F.col("file_name").alias("filename")).distinct()
+    pending = expected.join(landed, "filename", "left_anti")
+    return fetch_files(pending, parallelism, timeout).checkpoint(eager=True)

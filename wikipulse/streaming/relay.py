@@ -9,10 +9,9 @@ tracked by the stream checkpoint, so each is picked up once per run.
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikipulse.operators import feed as ofeed
@@ -41,26 +40,22 @@ class FeedRelay:
         self.reject_writer = reject_writer
         self.stats = RelayStats()
 
-    def _write(self, writer: BatchWriter | None, rows: DataFrame, batch_id: int) -> int:
-        if writer is None:
-            return 0
-        obs = Observation(f"relay_{batch_id}_{uuid.uuid4().hex[:8]}")
-        writer.write(rows.observe(obs, F.count(F.lit(1)).alias("n")), batch_id)
-        return int(obs.get.get("n", 0))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         frames = ofeed.classify_frames(ofeed.decode_frames(spread(batch))).persist()
         try:
-            relayed = frames.where(F.col("kind") == "relay").select(
-                "capture_file", "frame_no", F.col("data").alias("value"))
-            errors = frames.where(F.col("kind") == "error").select("capture_file", "frame_no", "data")
-            rejects = frames.where(F.col("kind") == "reject").select("capture_file", "frame_no", "data")
-            n_relayed = self._write(self.topic_writer, relayed, batch_id)
-            n_errors = self._write(self.error_writer, errors, batch_id)
-            n_rejects = self._write(self.reject_writer, rejects, batch_id)
+            counts = {r["kind"]: r["count"] for r in frames.groupBy("kind").count().collect()}
+            self.topic_writer.write(frames.where(F.col("kind") == "relay").select(
+                "capture_file", "frame_no", F.col("data").alias("value")), batch_id)
+            if self.error_writer is not None:
+                self.error_writer.write(frames.where(F.col("kind") == "error")
+                                        .select("capture_file", "frame_no", "data"), batch_id)
+            if self.reject_writer is not None:
+                self.reject_writer.write(frames.where(F.col("kind") == "reject")
+                                         .select("capture_file", "frame_no", "data"), batch_id)
         finally:
             frames.unpersist()
-        self.stats.relayed += n_relayed
+        n_errors, n_rejects = counts.get("error", 0), counts.get("reject", 0)
+        self.stats.relayed += counts.get("relay", 0)
         self.stats.errors += n_errors
         self.stats.rejected += n_rejects
         self.stats.batches.append(batch_id)
