@@ -43,11 +43,18 @@ def landing_shards(landed: DataFrame) -> DataFrame:
     return landed.select(fd.shard_of_path(F.col("path")).alias("shard")).where(F.col("shard").isNotNull()).distinct()
 
 
+def shard_manifest(landed: DataFrame, first_day: date, last_day: date, base_url: str = DEFAULT_BASE_URL,
+                   pageviews_root: str = "/landing/pageviews") -> DataFrame:
+    """Expected files of every shard named in the landing listing, under ``<pageviews_root>/<shard>``."""
+    shards = landing_shards(landed).withColumn("root", F.concat(F.lit(pageviews_root.rstrip("/") + "/"), "shard"))
+    return expected_files(shards, first_day, last_day, base_url).select(
+        "shard", "view_date", "hour", "filename", "url", "path")
+
+
 def pending_dump_files(landed: DataFrame, first_day: date, last_day: date, base_url: str = DEFAULT_BASE_URL,
                        pageviews_root: str = "/landing/pageviews") -> DataFrame:
     """Expected files of every known shard that are not landed yet (any size counts as landed)."""
-    shards = landing_shards(landed).withColumn("root", F.concat(F.lit(pageviews_root.rstrip("/") + "/"), "shard"))
-    expected = expected_files(shards, first_day, last_day, base_url)
+    expected = shard_manifest(landed, first_day, last_day, base_url, pageviews_root)
     have = (landed.select(fd.shard_of_path(F.col("path")).alias("shard"), fd.base_name(F.col("path")).alias("filename"))
             .where(F.col("shard").isNotNull()).distinct())
     return (expected.join(have, ["shard", "filename"], "left_anti")
@@ -97,6 +104,14 @@ shards AS (
   FROM shards, days, hours
 )"""
 
+LANDING_MANIFEST_SQL = f"""
+WITH {_EXPECTED_SQL_CTE.replace('{first}', '2024-03-01').replace('{last}', '2024-03-16')}
+SELECT e.shard, e.view_date, e.hour, e.filename,
+       '{DEFAULT_BASE_URL}/' || strftime(e.view_date, '%Y') || '/' || strftime(e.view_date, '%Y-%m') || '/' || e.filename AS url,
+       '/landing/pageviews/' || e.shard || '/' || strftime(e.view_date, '%Y/%m/%d') || '/' || e.filename AS path
+FROM expected e
+"""
+
 PENDING_DUMP_FILES_SQL = f"""
 WITH {_EXPECTED_SQL_CTE.replace('{first}', '2024-03-01').replace('{last}', '2024-03-16')}, have AS (
   SELECT DISTINCT regexp_extract(path, 'shard-[0-9]{{4}}') AS shard, regexp_extract(path, '[^/]*$') AS filename
