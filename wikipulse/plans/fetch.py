@@ -92,6 +92,7 @@ def fetch_days(spark, landing_root: str, first_day, last_day=None, base_url: str
     from pyspark.sql import functions as F
 
     from wikipulse.operators.landing import DEFAULT_BASE_URL, expected_files
+    from wikipulse.session import checkpoint_root
     from wikipulse.sources.landing import list_landed_files
 
     last_day = last_day or first_day
@@ -99,4 +100,5 @@ def fetch_days(spark, landing_root: str, first_day, last_day=None, base_url: str
     expected = expected_files(roots, first_day, last_day, base_url or DEFAULT_BASE_URL)
     landed = list_landed_files(spark, landing_root).select(F.col("file_name").alias("filename")).distinct()
     pending = expected.join(landed, "filename", "left_anti")
+    checkpoint_root(spark)
     return fetch_files(pending, parallelism, timeout).checkpoint(eager=True)

@@ -1,8 +1,10 @@
 """A topic landed as Parquet files: the record shape of ``sources.topic``.
 
-Used where no broker is reachable: each micro-batch's values become records
-of one topic partition, offsets rising in ``(capture_file, frame_no)`` order
-across batches.  The files can be read back as a stream with
+Used where no broker is reachable.  Each relayed value becomes a record of
+one of ``partitions`` topic partitions, chosen by a hash of its capture file,
+so the frames of one capture stay in order in one partition.  Offsets rise
+within a partition, in ``(capture_file, frame_no)`` order, across batches.
+The files can be read back as a stream with
 ``sources.topic.read_landed_topic_stream``.
 """
 
@@ -18,16 +20,21 @@ OFFSET_STRIDE = 1_000_000_000
 
 
 class LandedTopicWriter:
-    def __init__(self, root: str, topic: str, order_cols: tuple[str, ...] = ("capture_file", "frame_no")):
+    def __init__(self, root: str, topic: str, partitions: int = 8,
+                 order_cols: tuple[str, ...] = ("capture_file", "frame_no")):
         self.root = root
         self.topic = topic
+        self.partitions = partitions
         self.order_cols = order_cols
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         order = [c for c in self.order_cols if c in batch.columns]
-        seq = F.row_number().over(Window.orderBy(*order)) if order else F.monotonically_increasing_id() + 1
-        records = batch.select(
-            F.lit(0).cast("int").alias("kafka_partition"),
+        key = F.col(order[0]) if order else F.col("value")
+        part = F.pmod(F.xxhash64(key), F.lit(self.partitions)).cast("int")
+        keyed = batch.withColumn("kafka_partition", part)
+        seq = F.row_number().over(Window.partitionBy("kafka_partition").orderBy(*(order or ["value"])))
+        records = keyed.select(
+            "kafka_partition",
             (F.lit(batch_id * OFFSET_STRIDE) + seq - 1).cast("bigint").alias("kafka_offset"),
             F.current_timestamp().alias("kafka_ts"),
             F.lit(self.topic).alias("topic"),
