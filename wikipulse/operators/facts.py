@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from wikipulse.operators.topn import top_n
 
 SCHEMA_ROWS = StructType([
     StructField("ordinal", IntegerType()),
@@ -65,9 +64,6 @@ def rows_per_date(facts: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["fact_schema", "fact_sample", "rows_per_project", "top_projects", "null_audit",
-           "null_project_rows", "project_filter", "rows_per_date", "top_n"]
-
 
 # DuckDB statements of the checks over a ``pageview_facts`` view.
 ROWS_PER_PROJECT_SQL = """

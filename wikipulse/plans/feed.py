@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wikipulse.operators import feed as ofeed
-from wikipulse.sources.tables import FEED_CAPTURES, read_parsed_table, read_table
+from wikipulse.sources.tables import FEED_CAPTURES, read_parsed_table
 
 
 def sse_frame_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

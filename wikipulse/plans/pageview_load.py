@@ -15,12 +15,12 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.operators.dumps import to_fact_rows
 from wikipulse.operators.facts import project_filter
-from wikipulse.sinks.facts import DYNAMIC, STATIC, write_fact_rows
+from wikipulse.sinks.facts import DYNAMIC, write_fact_rows
 from wikipulse.sources.dumps import read_dump_lines
 
 log = logging.getLogger(__name__)
@@ -101,11 +101,3 @@ def load_dump_day(spark: SparkSession, landing_roots: str, table_path: str, day:
     """One day's load; ``dev`` loads only the 10:00 file of that day."""
     day = day or default_load_day()
     return load_dump_days(spark, landing_roots, table_path, day, day, DEV_HOUR if dev else None, mode)
-
-
-__all__ = ["DYNAMIC", "STATIC", "LoadReport", "load_dump_days", "load_dump_day", "parse_day", "days_between"]
-
-
-def fact_rows_of(table: DataFrame, days: list[date]) -> DataFrame:
-    """Rows of the given dates (partition-pruned on a partitioned table)."""
-    return table.where(F.col("view_date").isin(days))
