@@ -25,34 +25,39 @@ def day_dir(day: date) -> str:
     return f"{day:%Y}/{day:%m}/{day:%d}"
 
 
-def dump_glob(landing_roots: str, days: list[date], hour: int | None = None) -> str:
-    """Glob selecting the dump files of ``days`` under every matching root.
+def day_dirs_glob(landing_roots: str, days: list[date]) -> str:
+    """Glob of the day directories of ``days`` under every matching landing root.
 
     ``landing_roots`` is a path glob matching the landing roots (for example
-    ``/landing/*/*``); with ``hour`` only that hour's file of each day is kept.
+    ``/landing/*/*``).  Globbing directories rather than files keeps listing
+    to one entry per root and day.
     """
     if not days:
         raise ValueError("no days to read")
     dirs = [day_dir(d) for d in sorted(set(days))]
     dir_part = dirs[0] if len(dirs) == 1 else "{" + ",".join(dirs) + "}"
+    return f"{landing_roots.rstrip('/')}/{dir_part}"
+
+
+def dump_name_filter(days: list[date], hour: int | None = None) -> str:
+    """File-name filter: every gzip file, or only the given hour's file of each day."""
     if hour is None:
-        name_part = "*.gz"
-    else:
-        names = sorted({DUMP_FILE_NAME_FORMAT.format(ymd=f"{d:%Y%m%d}", hour=hour) for d in days})
-        name_part = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
-    return f"{landing_roots.rstrip('/')}/{dir_part}/{name_part}"
+        return "*.gz"
+    names = sorted({DUMP_FILE_NAME_FORMAT.format(ymd=f"{d:%Y%m%d}", hour=hour) for d in days})
+    return names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
 
 
 def read_dump_lines(spark: SparkSession, landing_roots: str, days: list[date],
                     hour: int | None = None) -> DataFrame:
     """``(path, line)`` for every line of the selected dump files.
 
-    Lines are split on ``\\n`` only.  A selection that matches no file gives an
-    empty frame instead of an error, so a missing day is a no-op for callers.
+    Lines are split on ``\\n`` only.  A selection that matches no directory
+    gives an empty frame instead of an error, so a missing day is a no-op for
+    callers.
     """
-    pattern = dump_glob(landing_roots, days, hour)
+    reader = spark.read.option("lineSep", "\n").option("pathGlobFilter", dump_name_filter(days, hour))
     try:
-        df = spark.read.option("lineSep", "\n").text(pattern)
+        df = reader.text(day_dirs_glob(landing_roots, days))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], RAW_LINES_SCHEMA)

@@ -16,10 +16,13 @@ LISTING_SCHEMA = StructType([
 
 
 def list_landed_files(spark: SparkSession, landing_root: str, file_glob: str = "*.gz") -> DataFrame:
-    """``(path, file_name, size_bytes, landed_at)`` of files under ``landing_root``.
+    """``(path, file_name, size_bytes, landed_at)`` of non-empty files under ``landing_root``.
 
     Uses the binary-file source with only metadata columns selected, so file
-    contents are never read.
+    contents are never read and the listing itself is distributed.  Spark's
+    file scans skip zero-byte files, so they are not listed; the fetch checks
+    each target path before downloading, so an empty landed file still counts
+    as landed there.
     """
     try:
         df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
