@@ -34,3 +34,19 @@ def test_relay_and_errors(spark):
     assert errors == [(3, "upstream unavailable")]
     kinds = {r.frame_no: r.kind for r in feed.classify_frames(frames).collect()}
     assert kinds[5] == "reject" and kinds[8] == "reject" and kinds[4] == "ignore"
+
+
+def test_capture_health_counts(spark):
+    from tests.reference_rules import json_object
+    captures = spark.createDataFrame([("/c/1.sse", None, BODY), ("/c/2.sse", None, ":ok\n\n")],
+                                     "capture_file string, received_at timestamp, body string")
+    rows = {r.capture_file: r for r in feed.capture_health(captures).collect()}
+    frames = decode_frames(BODY)
+    is_message = [f for f in frames if f[1] in (None, "message") and f[3]]
+    assert rows["/c/1.sse"].frames == len(frames)
+    assert rows["/c/1.sse"].relayed == sum(json_object(f[3]) is not None for f in is_message)
+    assert rows["/c/1.sse"].rejected == sum(json_object(f[3]) is None for f in is_message)
+    assert rows["/c/1.sse"].errors == 1
+    assert rows["/c/1.sse"].comment_only == sum(f[1:] == (None, None, None) for f in frames)
+    assert rows["/c/1.sse"].cut_off is True and rows["/c/2.sse"].cut_off is False
+    assert rows["/c/2.sse"].frames == 1 and rows["/c/2.sse"].comment_only == 1

@@ -43,3 +43,22 @@ def relayed_events(frames: DataFrame) -> DataFrame:
     """``(capture_file, frame_no, value)`` for every frame that is relayed to the topic."""
     return (classify_frames(frames).where(F.col("kind") == "relay")
             .select("capture_file", "frame_no", F.col("data").alias("value")))
+
+
+def capture_health(captures: DataFrame) -> DataFrame:
+    """Per capture file: frames, relayed events, rejected data, error frames,
+    comment-only frames, and whether the capture was cut off mid-frame."""
+    kinds = classify_frames(decode_frames(captures))
+    comment_only = F.col("event").isNull() & F.col("event_id").isNull() & F.col("data").isNull()
+    per_file = kinds.groupBy("capture_file").agg(
+        F.count(F.lit(1)).cast("int").alias("frames"),
+        F.count_if(F.col("kind") == "relay").alias("relayed"),
+        F.count_if(F.col("kind") == "reject").alias("rejected"),
+        F.count_if(F.col("kind") == "error").alias("errors"),
+        F.count_if(comment_only).alias("comment_only"))
+    files = captures.select("capture_file", "received_at", (~F.col("body").endswith("\n\n")).alias("cut_off"))
+    return (files.join(per_file, "capture_file", "left")
+            .select("capture_file", "received_at",
+                    F.coalesce("frames", F.lit(0)).alias("frames"), F.coalesce("relayed", F.lit(0)).alias("relayed"),
+                    F.coalesce("rejected", F.lit(0)).alias("rejected"), F.coalesce("errors", F.lit(0)).alias("errors"),
+                    F.coalesce("comment_only", F.lit(0)).alias("comment_only"), "cut_off"))

@@ -119,3 +119,49 @@ DISTINCT_PAGES_PER_PROJECT_DAY_SQL = """
 SELECT view_date, project, count(DISTINCT page_title) AS pages
 FROM pageview_facts WHERE project IS NOT NULL AND view_date IS NOT NULL GROUP BY view_date, project
 """
+
+
+def trending_pages(facts: DataFrame, n: int = 10) -> DataFrame:
+    """Pages whose views over the trailing seven days grew most against the
+    seven days before, per project and day the page was viewed.
+
+    Windows run over one page's daily totals (at most one row per calendar
+    day), and the per-group top-N is limited before its shuffle.
+    """
+    daily = (facts.where(F.col("project").isNotNull() & F.col("page_title").isNotNull()
+                         & F.col("view_date").isNotNull())
+             .groupBy("project", "page_title", "view_date").agg(_views_sum().alias("total_views")))
+    day_no = F.unix_date(F.col("view_date"))
+    page = Window.partitionBy("project", "page_title").orderBy(day_no)
+    scored = daily.select(
+        "project", "page_title", "view_date",
+        F.sum("total_views").over(page.rangeBetween(-6, 0)).cast("bigint").alias("views_7d"),
+        F.coalesce(F.sum("total_views").over(page.rangeBetween(-13, -7)), F.lit(0)).cast("bigint")
+        .alias("prev_views_7d"))
+    scored = scored.withColumn("growth", F.col("views_7d") - F.col("prev_views_7d"))
+    ranked = top_n_per_group(scored, ["project", "view_date"], [F.desc("growth"), F.asc("page_title")], n)
+    return ranked.select("project", "view_date", F.col("rank").cast("int"), "page_title", "views_7d",
+                         "prev_views_7d", "growth")
+
+
+TRENDING_PAGES_SQL = """
+WITH daily AS (
+  SELECT project, page_title, view_date, coalesce(sum(view_counts), 0)::BIGINT AS total_views
+  FROM pageview_facts
+  WHERE project IS NOT NULL AND page_title IS NOT NULL AND view_date IS NOT NULL GROUP BY ALL
+), scored AS (
+  SELECT d.project, d.page_title, d.view_date,
+         coalesce(sum(w.total_views) FILTER (WHERE w.view_date >= d.view_date - INTERVAL 6 DAY), 0)::BIGINT AS views_7d,
+         coalesce(sum(w.total_views) FILTER (WHERE w.view_date < d.view_date - INTERVAL 6 DAY), 0)::BIGINT AS prev_views_7d
+  FROM daily d JOIN daily w
+    ON w.project = d.project AND w.page_title = d.page_title
+   AND w.view_date BETWEEN d.view_date - INTERVAL 13 DAY AND d.view_date
+  GROUP BY d.project, d.page_title, d.view_date
+), ranked AS (
+  SELECT *, views_7d - prev_views_7d AS growth,
+         row_number() OVER (PARTITION BY project, view_date ORDER BY views_7d - prev_views_7d DESC, page_title) AS rank
+  FROM scored
+)
+SELECT project, view_date, CAST(rank AS INTEGER) AS rank, page_title, views_7d, prev_views_7d, growth
+FROM ranked WHERE rank <= 10
+"""

@@ -82,3 +82,7 @@ def approx_top_edited_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def viewed_and_edited_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return osites.viewed_and_edited_pages(_facts(spark, tables_dir), _records(spark, tables_dir),
                                           read_table(spark, tables_dir, WIKI_SITES))
+
+
+def edit_activity_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return oe.edit_activity_by_hour_of_day(_records(spark, tables_dir))

@@ -124,3 +124,7 @@ def approx_view_percentiles_per_project(spark: SparkSession, tables_dir: str) ->
 
 def views_by_family_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return osites.views_by_family_platform(_facts(spark, tables_dir), read_table(spark, tables_dir, WIKI_SITES))
+
+
+def trending_pages(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return orl.trending_pages(_facts(spark, tables_dir), n)

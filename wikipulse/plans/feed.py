@@ -15,3 +15,8 @@ def sse_frame_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_error_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ofeed.error_frames(ofeed.decode_frames(read_parsed_table(spark, tables_dir, FEED_CAPTURES)))
+
+
+def feed_capture_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per capture file: frame counts by kind and whether it was cut off."""
+    return ofeed.capture_health(read_parsed_table(spark, tables_dir, FEED_CAPTURES))
