@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.reference_rules import parse_line
+from tests.brute_force import parse_line
 from wikipulse.functions import dumps as fd
 from wikipulse.operators.dumps import file_line_audit, parse_dump_lines
 

@@ -1,6 +1,6 @@
 """Feed capture decoding and relay selection."""
 
-from tests.reference_rules import decode_frames
+from tests.brute_force import decode_frames
 from wikipulse.operators import feed
 
 # A made-up capture: comment, message, error, empty message, malformed message,
@@ -37,7 +37,7 @@ def test_relay_and_errors(spark):
 
 
 def test_capture_health_counts(spark):
-    from tests.reference_rules import json_object
+    from tests.brute_force import json_object
     captures = spark.createDataFrame([("/c/1.sse", None, BODY), ("/c/2.sse", None, ":ok\n\n")],
                                      "capture_file string, received_at timestamp, body string")
     rows = {r.capture_file: r for r in feed.capture_health(captures).collect()}
