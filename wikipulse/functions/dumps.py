@@ -89,18 +89,28 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def _date_run_start(file_name: Column) -> Column:
+    """1-based position of the first run of eight digits; 0 when there is none."""
+    return F.regexp_instr(file_name, F.lit(r"[0-9]{8}"))
+
+
 def date_from_file_name(file_name: Column) -> Column:
     """First run of eight digits of a base name read as ``yyyyMMdd``; null if invalid."""
-    digits = F.regexp_extract(file_name, r"([0-9]{8})", 1)
-    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
+    start = _date_run_start(file_name)
+    return F.when(start > 0, F.try_to_date(F.substring(file_name, start, F.lit(8)), "yyyyMMdd"))
 
 
 def hour_from_file_name(file_name: Column) -> Column:
-    """The two digits after the first ``-`` that follows the date, as 0..23."""
-    after_date = F.regexp_extract(file_name, r"(?s)[0-9]{8}(.*)", 1)
-    digits = F.regexp_extract(after_date, r"\A[^-]*-([0-9]{2})", 1)
-    hour = F.when(digits != "", digits.cast("int"))
-    return F.when((hour >= 0) & (hour <= 23), hour)
+    """The two digits after the first ``-`` that follows the date, as 0..23.
+
+    One pattern search finds the date; the rest is plain substring arithmetic.
+    """
+    start = _date_run_start(file_name)
+    rest = F.substring(file_name, start + 8, F.lit(1 << 20))
+    dash = F.instr(rest, "-")
+    digits = F.substring(rest, dash + 1, F.lit(2))
+    hour = F.when((start > 0) & (dash > 0) & digits.rlike(r"\A[0-9]{2}\z"), digits.cast("int"))
+    return F.when(hour <= 23, hour)
 
 
 def shard_of_path(path: Column) -> Column:

@@ -74,11 +74,17 @@ def hours_without_data(landed: DataFrame, lines: DataFrame, first_day: date, las
     """``(shard, view_date, hour)`` of known shards for which no dump line arrived."""
     shards = landing_shards(landed).withColumn("root", F.lit(""))
     expected = expected_files(shards, first_day, last_day).select("shard", "view_date", "hour")
+    # Paths are decoded after the distinct, once per file.  The join keys are
+    # compared null-safely so that Spark infers no not-null filter on them:
+    # such a filter would be pushed below the distinct and decode every line.
+    # Expected keys are never null, so the result is the same.
     arrived = (dump_file_dates(lines.select("path"))
-               .select(fd.shard_of_path(F.col("path")).alias("shard"), "view_date", "hour")
-               .where(F.col("shard").isNotNull() & F.col("view_date").isNotNull() & F.col("hour").isNotNull())
+               .select(fd.shard_of_path(F.col("path")).alias("a_shard"), F.col("view_date").alias("a_date"),
+                       F.col("hour").alias("a_hour"))
                .distinct())
-    return expected.join(arrived, ["shard", "view_date", "hour"], "left_anti")
+    same = ((F.col("shard").eqNullSafe(F.col("a_shard"))) & (F.col("view_date").eqNullSafe(F.col("a_date")))
+            & (F.col("hour").eqNullSafe(F.col("a_hour"))))
+    return expected.join(arrived, same, "left_anti")
 
 
 # DuckDB statements over ``landed_files`` and ``dump_lines`` views.
