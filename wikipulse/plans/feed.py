@@ -9,11 +9,13 @@ from wikipulse.sources.tables import FEED_CAPTURES, read_parsed_table
 
 
 def sse_frame_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per frame of every capture: event name, id and joined data."""
     frames = ofeed.decode_frames(read_parsed_table(spark, tables_dir, FEED_CAPTURES))
     return frames.select("capture_file", "frame_no", "event", "event_id", "data")
 
 
 def feed_error_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error frames the feed sent, for monitoring."""
     return ofeed.error_frames(ofeed.decode_frames(read_parsed_table(spark, tables_dir, FEED_CAPTURES)))
 
 

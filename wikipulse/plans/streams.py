@@ -33,10 +33,12 @@ TOPIC = "wiki_changes"
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change-event table read as a stream of topic records."""
     return read_landed_topic_stream(spark, tables_dir, file_glob=f"{CHANGE_EVENTS}.parquet")
 
 
 def capture_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed-capture table read as a stream of captures."""
     return read_capture_table_stream(spark, tables_dir, file_glob=f"{FEED_CAPTURES}.parquet")
 
 
@@ -91,23 +93,27 @@ def edit_dedup_by_event_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edits_per_wiki_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running edits per wiki kept by a streaming aggregation."""
     work = scratch_dir(spark, "wiki-counts")
     return agg.run_edits_per_wiki(spark, topic_stream(spark, tables_dir), f"{work}/updates", f"{work}/checkpoint")
 
 
 def edit_hourly_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming edits per wiki per event-time hour, late events included."""
     work = scratch_dir(spark, "hourly-windows")
     return agg.run_hourly_edit_windows(spark, topic_stream(spark, tables_dir), f"{work}/updates",
                                        f"{work}/checkpoint")
 
 
 def edit_windows_with_watermark(spark: SparkSession, tables_dir: str, watermark_delay: str = "1 hour") -> DataFrame:
+    """Hourly edits per wiki emitted once final; events past the watermark are dropped."""
     work = scratch_dir(spark, "final-windows")
     return agg.run_final_edit_windows(spark, topic_stream(spark, tables_dir), f"{work}/windows",
                                       f"{work}/checkpoint", watermark_delay)
 
 
 def most_edited_pages_stream(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The top-``n`` titles kept up to date by a stream over the topic."""
     work = scratch_dir(spark, "ranking")
     state = agg.RankingState(f"{work}/updates", f"{work}/ranking", n)
     return agg.run_most_edited_pages(spark, topic_stream(spark, tables_dir), state, f"{work}/checkpoint")
@@ -141,6 +147,7 @@ def trend_report(spark: SparkSession, log_dir: str, n: int = 10) -> DataFrame:
 
 
 def run_feed_relay(spark: SparkSession, captures: DataFrame, work: str) -> None:
+    """Relay captures into ``<work>/topic`` with error and reject outputs and a checkpoint."""
     relay = FeedRelay(LandedTopicWriter(f"{work}/topic", TOPIC), ParquetBatchWriter(f"{work}/errors"),
                       ParquetBatchWriter(f"{work}/rejects"))
     stats = relay_feed(captures, relay, f"{work}/checkpoint")
@@ -148,6 +155,7 @@ def run_feed_relay(spark: SparkSession, captures: DataFrame, work: str) -> None:
 
 
 def read_relayed(spark: SparkSession, work: str) -> DataFrame:
+    """Relayed rows ``(capture_file, frame_no, value)`` of a relay's landed topic."""
     if not path_exists(spark, f"{work}/topic"):
         return spark.createDataFrame([], "capture_file string, frame_no int, value string")
     return spark.read.parquet(f"{work}/topic").select("capture_file", "frame_no", "value")
