@@ -41,9 +41,10 @@ def _run_updates(updates: DataFrame, out_dir: str, checkpoint: str, trigger: str
         run_to_end(query)
 
 
-def _read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema_hint: DataFrame) -> DataFrame:
+def _read_latest(spark: SparkSession, out_dir: str, keys: list[str], empty_schema: str) -> DataFrame:
+    """Each key's row from its latest batch; ``empty_schema`` when no batch ran."""
     if not path_exists(spark, out_dir):
-        return spark.createDataFrame([], schema_hint.schema)
+        return spark.createDataFrame([], empty_schema)
     return latest_per_key(spark.read.parquet(out_dir), keys)
 
 
@@ -57,7 +58,7 @@ def run_edits_per_wiki(spark: SparkSession, records: DataFrame, out_dir: str, ch
                        trigger: str = AVAILABLE_NOW) -> DataFrame:
     counts = edits_per_wiki_counts(records)
     _run_updates(counts, out_dir, checkpoint, trigger)
-    return _read_latest(spark, out_dir, ["wiki"], spark.createDataFrame([], "wiki string, edits bigint"))
+    return _read_latest(spark, out_dir, ["wiki"], "wiki string, edits bigint")
 
 
 def hourly_edit_windows(records: DataFrame) -> DataFrame:
@@ -72,8 +73,8 @@ def hourly_edit_windows(records: DataFrame) -> DataFrame:
 def run_hourly_edit_windows(spark: SparkSession, records: DataFrame, out_dir: str, checkpoint: str,
                             trigger: str = AVAILABLE_NOW) -> DataFrame:
     _run_updates(hourly_edit_windows(records), out_dir, checkpoint, trigger)
-    hint = spark.createDataFrame([], "wiki string, window_start timestamp, window_end timestamp, edits bigint")
-    return _read_latest(spark, out_dir, ["wiki", "window_start"], hint)
+    return _read_latest(spark, out_dir, ["wiki", "window_start"],
+                        "wiki string, window_start timestamp, window_end timestamp, edits bigint")
 
 
 def final_edit_windows(records: DataFrame, watermark_delay: str = "1 hour") -> DataFrame:
@@ -120,9 +121,8 @@ def first_arrivals(records: DataFrame) -> DataFrame:
 def run_edit_dedup(spark: SparkSession, records: DataFrame, out_dir: str, checkpoint: str,
                    trigger: str = AVAILABLE_NOW) -> DataFrame:
     _run_updates(first_arrivals(records), out_dir, checkpoint, trigger)
-    hint = spark.createDataFrame([], "dedup_key string, kafka_partition int, kafka_offset bigint, "
-                                     "event_id string, line string")
-    return _read_latest(spark, out_dir, ["dedup_key"], hint).drop("dedup_key")
+    return _read_latest(spark, out_dir, ["dedup_key"], "dedup_key string, kafka_partition int, kafka_offset bigint, "
+                                                       "event_id string, line string").drop("dedup_key")
 
 
 @dataclass
