@@ -81,7 +81,9 @@ def final_edit_windows(records: DataFrame, watermark_delay: str = "1 hour") -> D
     """Hourly edits per wiki, each window emitted once when the watermark passes it.
 
     Events later than the watermark (maximum event time seen minus
-    ``watermark_delay``) are dropped, which bounds the state.
+    ``watermark_delay``) are dropped, which bounds the state.  Spark compares
+    a micro-batch's rows with the watermark of the batch before it, so a late
+    event is dropped from the batch after the one that moved the watermark.
     """
     e = (_edits(records).select(fe.as_string(_doc(), "$.wiki").alias("wiki"), _event_time().alias("event_time"))
          .where(F.col("event_time").isNotNull()).withWatermark("event_time", watermark_delay))
