@@ -56,3 +56,19 @@ def test_cli_load_check_and_report(spark, workdir, capsys):
     rep = parser().parse_args(["report", "--log", f"{workdir}/log"])
     assert rep.run(spark, rep) == 0
     assert capsys.readouterr().out.splitlines() == [f"{1:2}. {'A':<60} | Edits: 2"]
+
+
+def test_cli_capture_from_landed_topic(spark, workdir):
+    import datetime as dt
+    from wikipulse.sources.topic import RECORD_SCHEMA
+    # Made-up topic records.
+    rows = [(0, 0, dt.datetime(2024, 3, 1), "t", '{"type":"edit","title":"A","wiki":"enwiki"}'),
+            (0, 1, dt.datetime(2024, 3, 1), "t", '{"type":"log","title":"B"}'),
+            (0, 2, dt.datetime(2024, 3, 1), "t", "[1]")]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{workdir}/topic/a1")
+    args = parser().parse_args(["capture", "--landed-topic", f"{workdir}/topic", "--out", f"{workdir}/log",
+                                "--quarantine", f"{workdir}/q", "--checkpoint", f"{workdir}/ck"])
+    assert args.run(spark, args) == 0
+    from wikipulse.sources.edit_log import read_edit_log
+    assert [r.line for r in read_edit_log(spark, f"{workdir}/log").collect()] == [rows[0][4]]
+    assert spark.read.parquet(f"{workdir}/q").count() == 1

@@ -53,11 +53,16 @@ def cmd_check(spark, a) -> int:
 
 def cmd_capture(spark, a) -> int:
     from wikipulse.sinks.batch_writers import CsvWriter, NdjsonWriter, ParquetBatchWriter
-    from wikipulse.sources.topic import read_kafka_stream
+    from wikipulse.sources.topic import read_kafka_stream, read_landed_topic_stream
     from wikipulse.streaming.capture import EditCapture, capture_edits
     writer = CsvWriter(a.out, a.csv_header.split(",")) if a.csv_header else NdjsonWriter(a.out)
     capture = EditCapture(writer, ParquetBatchWriter(a.quarantine), wiki=a.wiki)
-    records = read_kafka_stream(spark, a.bootstrap_servers, a.topic)
+    if a.landed_topic:
+        records = read_landed_topic_stream(spark, a.landed_topic, recursive=True)
+    elif a.bootstrap_servers and a.topic:
+        records = read_kafka_stream(spark, a.bootstrap_servers, a.topic)
+    else:
+        raise SystemExit("capture needs --landed-topic or both --bootstrap-servers and --topic")
     stats = capture_edits(records, capture, a.checkpoint, "continuous" if a.continuous else "availableNow")
     if not a.continuous:
         log.info("stored %s edits, quarantined %s", stats.edits_stored, stats.rejected)
@@ -117,8 +122,9 @@ def parser() -> argparse.ArgumentParser:
     c.set_defaults(run=cmd_check)
 
     cap = sub.add_parser("capture", help="store edit events from the topic as NDJSON (or CSV)")
-    cap.add_argument("--bootstrap-servers", required=True)
-    cap.add_argument("--topic", required=True)
+    cap.add_argument("--bootstrap-servers")
+    cap.add_argument("--topic")
+    cap.add_argument("--landed-topic", help="folder of topic records landed as Parquet, instead of Kafka")
     cap.add_argument("--out", required=True)
     cap.add_argument("--quarantine", required=True)
     cap.add_argument("--checkpoint", required=True)

@@ -82,7 +82,7 @@ def edit_capture_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                           columns=("kafka_partition", "kafka_offset", "wiki", "title", "line"))
     capture_edits(topic_stream(spark, tables_dir), capture, f"{work}/checkpoint")
     log.info("rows written per batch: %s", writer.rows_per_batch)
-    return spark.read.parquet(f"{work}/edits").drop("batch_id")
+    return writer.read(spark)
 
 
 def edit_dedup_by_event_id(spark: SparkSession, tables_dir: str) -> DataFrame:
