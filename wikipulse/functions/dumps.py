@@ -1,8 +1,9 @@
 """Column expressions for hourly pageview dump lines and dump file names.
 
 A dump line is ``project page_title view_counts response_size`` separated by
-single spaces.  The lenient reading rules of the original CSV-based loader are
-kept, expressed as built-in (JVM, codegen) string functions:
+single spaces.  Lines are read leniently, the way a space-separated CSV reader
+with default options reads them, expressed as built-in (JVM, codegen) string
+functions:
 
 * tokens after the fourth are ignored, missing fields are null;
 * a field starting with ``"`` whose closing quote is followed by a space or the

@@ -4,7 +4,7 @@ One job covers one day, a development hour of one day, or a range of days
 (a backfill).  Landed gzip files are selected by path, parsed with the
 lenient dump rules, dated from each file's base name and written partitioned
 by ``view_date``.  By default only the dates that receive rows are replaced;
-the whole-table overwrite of the original loader is offered as ``static``.
+a whole-table overwrite is offered as ``static``.
 Row counts are collected while writing (``observe``), in the same pass.
 """
 

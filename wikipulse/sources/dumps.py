@@ -2,9 +2,9 @@
 
 Landing layout: ``<root>/YYYY/MM/DD/pageviews-YYYYMMDD-HH0000.gz``; the date
 and hour exist only in the path.  Files are read as text lines (gzip is
-decoded by the Hadoop codec; a gzip file is one split, so one task per file)
-and the day directories are selected by path, so only the wanted days are
-listed and read.
+decoded by the Hadoop codec and never split; small files are packed several
+to a task) and the day directories are selected by path, so only the wanted
+days are listed and read.
 """
 
 from __future__ import annotations
