@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikipulse.functions import events as fe
+from wikipulse.functions.events import utc_date
 from wikipulse.functions import sse
 
 
@@ -62,3 +63,27 @@ def capture_health(captures: DataFrame) -> DataFrame:
                     F.coalesce("frames", F.lit(0)).alias("frames"), F.coalesce("relayed", F.lit(0)).alias("relayed"),
                     F.coalesce("rejected", F.lit(0)).alias("rejected"), F.coalesce("errors", F.lit(0)).alias("errors"),
                     F.coalesce("comment_only", F.lit(0)).alias("comment_only"), "cut_off"))
+
+
+def capture_gaps(captures: DataFrame) -> DataFrame:
+    """Time since the previous capture in the same capture folder.
+
+    Windows run per (folder, UTC day), so no window group grows with the
+    history of a folder.  The first capture of a day takes its predecessor
+    from a per-folder window over daily last-capture times, which holds one
+    row per day.  Ties in arrival time are ordered by file name.
+    """
+    c = captures.select(
+        "capture_file", "received_at",
+        F.regexp_extract("capture_file", r"\A(.*)/[^/]*\z", 1).alias("folder"),
+        utc_date(F.col("received_at")).alias("day"))
+    in_day = Window.partitionBy("folder", "day").orderBy("received_at", "capture_file")
+    ranked = c.withColumn("prev_in_day", F.lag("received_at").over(in_day))
+    last_of_day = c.groupBy("folder", "day").agg(F.max("received_at").alias("last_at"))
+    by_day = Window.partitionBy("folder").orderBy("day")
+    bridge = last_of_day.select("folder", "day", F.lag("last_at").over(by_day).alias("prev_day_last"))
+    joined = ranked.join(bridge, ["folder", "day"], "left")
+    prev = F.coalesce(F.col("prev_in_day"), F.col("prev_day_last"))
+    gap = (F.unix_micros(F.col("received_at")) - F.unix_micros(prev)) / F.lit(1_000_000)
+    return joined.select("capture_file", "folder", "received_at", prev.alias("prev_received_at"),
+                         gap.alias("gap_seconds"))

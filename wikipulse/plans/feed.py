@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wikipulse.operators import feed as ofeed
-from wikipulse.sources.tables import FEED_CAPTURES, read_parsed_table
+from wikipulse.sources.tables import FEED_CAPTURES, read_parsed_table, read_table
 
 
 def sse_frame_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,3 +22,8 @@ def feed_error_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_capture_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per capture file: frame counts by kind and whether it was cut off."""
     return ofeed.capture_health(read_parsed_table(spark, tables_dir, FEED_CAPTURES))
+
+
+def feed_capture_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds since the previous capture in the same folder, to spot capture outages."""
+    return ofeed.capture_gaps(read_table(spark, tables_dir, FEED_CAPTURES).select("capture_file", "received_at"))
