@@ -15,11 +15,15 @@ def write_fact_rows(rows: DataFrame, path: str, mode: str = DYNAMIC, max_records
 
     ``dynamic`` replaces only the dates that receive rows and keeps every
     other date; ``static`` replaces the whole table.  No shuffle is added:
-    each read task writes its own file per date it holds.
+    each read task writes its own file per date it holds.  Rows are sorted
+    within each task by date, project and title (the writer sorts by date
+    anyway), so Parquet row-group statistics let project and title filters
+    skip most of a file.
     """
     if mode not in (DYNAMIC, STATIC):
         raise ValueError(f"unknown overwrite mode {mode!r}")
-    (rows.select(*FACT_COLUMNS).write.mode("overwrite")
+    (rows.select(*FACT_COLUMNS).sortWithinPartitions("view_date", "project", "page_title")
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", mode)
      .option("maxRecordsPerFile", str(max_records_per_file))
      .partitionBy("view_date").parquet(path))
