@@ -6,6 +6,10 @@ server.  Each file is streamed to a temporary name beside its target and
 renamed when complete, so a failed or cut transfer never leaves a file that
 looks landed.  A failure is recorded in the file's result row and the other
 files continue.  A task that is retried skips files that already exist.
+
+Targets are opened with pyarrow's file systems from the executors: on a
+cluster, give them as URIs of shared storage (``hdfs://``, ``s3://``,
+``gs://``); a plain path names the executor's local disk.
 """
 
 from __future__ import annotations
