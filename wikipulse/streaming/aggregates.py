@@ -197,3 +197,36 @@ def current_ranking(spark: SparkSession, state: RankingState) -> DataFrame:
     rankings = spark.read.parquet(state.ranking_dir)
     last = rankings.agg(F.max("batch_id")).first()[0]
     return rankings.where(F.col("batch_id") == last).select("rank", "title", "edits")
+
+
+# DuckDB statements of the final results over a ``change_events`` view: the
+# same as batch aggregates, whatever the micro-batch boundaries.
+_EDITS_SQL_CTE = """
+valid AS MATERIALIZED (
+  SELECT * FROM change_events WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+), edit_events AS MATERIALIZED (
+  SELECT *, json_extract_string(value, '$.wiki') AS wiki, json_extract_string(value, '$.meta.id') AS event_id,
+         TRY_CAST(json_extract_string(value, '$.meta.dt') AS TIMESTAMPTZ) AS event_time
+  FROM valid WHERE json_type(value, '$.type') = 'VARCHAR' AND json_extract_string(value, '$.type') = 'edit'
+)"""
+
+EDITS_PER_WIKI_SQL = f"""
+WITH {_EDITS_SQL_CTE}
+SELECT wiki, count(*) AS edits FROM edit_events GROUP BY wiki
+"""
+
+EDIT_HOURLY_WINDOWS_SQL = f"""
+WITH {_EDITS_SQL_CTE}
+SELECT wiki, date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS edits
+FROM edit_events WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+EDIT_DEDUP_SQL = f"""
+WITH {_EDITS_SQL_CTE}, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY kafka_ts, kafka_partition, kafka_offset) AS n
+  FROM edit_events
+)
+SELECT kafka_partition, kafka_offset, event_id, replace(value, chr(10), ' ') AS line
+FROM ranked WHERE event_id IS NULL OR n = 1
+"""
