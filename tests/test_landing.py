@@ -46,3 +46,27 @@ def test_manifest_rows(spark):
     assert len(rows) == 72
     assert {r.path for r in rows if r.hour == 23 and r.view_date == dt.date(2024, 2, 29)} == \
         {"/r/2024/02/29/pageviews-20240229-230000.gz"}
+
+
+def test_fetch_days_fetches_only_the_gaps(spark, workdir):
+    from collections import Counter
+
+    from wikipulse.plans.fetch import fetch_days
+    day = dt.date(2024, 3, 2)
+    origin = f"{workdir}/origin/2024/2024-03"
+    os.makedirs(origin)
+    for h in (0, 1):
+        with open(f"{origin}/pageviews-20240302-{h:02d}0000.gz", "wb") as f:
+            f.write(b"z" * (50 + h))
+    root = f"{workdir}/landing/pageviews/shard-0001"
+    os.makedirs(f"{root}/2024/03/02")
+    with open(f"{root}/2024/03/02/pageviews-20240302-010000.gz", "wb") as f:
+        f.write(b"already here")
+    results = fetch_days(spark, root, day, base_url=f"file://{workdir}/origin").collect()
+    assert Counter(r.status for r in results) == {"fetched": 1, "failed": 22}
+    assert os.path.getsize(f"{root}/2024/03/02/pageviews-20240302-000000.gz") == 50
+    assert open(f"{root}/2024/03/02/pageviews-20240302-010000.gz", "rb").read() == b"already here"
+    assert not [n for n in os.listdir(f"{root}/2024/03/02") if ".part-" in n]
+    # A rerun finds nothing new to fetch but the failures.
+    again = fetch_days(spark, root, day, base_url=f"file://{workdir}/origin").collect()
+    assert Counter(r.status for r in again) == {"failed": 22}
