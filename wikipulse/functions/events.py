@@ -1,10 +1,16 @@
 """Column expressions over change-event JSON text.
 
 A record's ``value`` is parsed once into a VARIANT (``try_parse_json``) and
-every field is read from that, so the JSON text is scanned a single time and
-unknown fields never need a schema.  A record is a valid event when its whole
-value is one JSON object: the parse succeeds and the text, apart from JSON
-whitespace, starts with ``{`` and ends with ``}``.
+every field is read from that, so unknown fields never need a schema.  A
+record is a valid event when its whole value is one JSON object.
+
+The parser stops after the first complete value and ignores what follows, so
+the text is parsed as the array ``[value, SENTINEL]``: trailing content then
+either breaks the parse or moves the sentinel out of second place.  The
+document is the array's first element, and it is an object exactly when the
+text starts (after JSON whitespace) with ``{``.  Only a value that itself ends
+with ``,`` plus the sentinel plus ``]`` could pass for valid by mistake.
+Objects with duplicate keys are rejected by Spark's parser.
 """
 
 from __future__ import annotations
@@ -12,7 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OBJECT_TEXT = r"(?s)\A[ \t\n\r]*\{.*\}[ \t\n\r]*\z"
+_OBJECT_START = r"\A[ \t\n\r]*\{"
+# Second array element appended to every value before parsing; a JSON string
+# no real record ends with.
+SENTINEL = '"\\u0000\\u0001end-of-record"'
+_SENTINEL_VALUE = "\u0000\u0001end-of-record"
 _NUMBER_TYPES = r"\A(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)\z"
 # ISO-8601 instant with an explicit zone: 2024-03-01T00:06:44Z, optional
 # fraction of a second, Z or a +hh:mm / -hh:mm offset.
@@ -20,13 +30,16 @@ _ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]
 
 
 def json_doc(value: Column) -> Column:
-    """The parsed document (VARIANT), null when the text is not valid JSON."""
-    return F.try_parse_json(value)
+    """The parsed document (VARIANT); null unless the text is exactly one JSON value."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("," + SENTINEL + "]")))
+    single = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL_VALUE))
+              & F.variant_get(wrapped, "$[2]", "variant").isNull())
+    return F.when(single, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_json_object(value: Column, doc: Column) -> Column:
     """True exactly when ``value`` is one JSON object; never null."""
-    return F.coalesce(doc.isNotNull() & value.rlike(_OBJECT_TEXT), F.lit(False))
+    return F.coalesce(doc.isNotNull() & value.rlike(_OBJECT_START), F.lit(False))
 
 
 def field(doc: Column, path: str) -> Column:
