@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # RFC 8259 allows an object to repeat a key; the last value wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state (dedup ids, late-inclusive windows) can outgrow memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
