@@ -30,3 +30,10 @@ def test_site_table_is_broadcast_after_a_size_check(spark, sf001):
     facts = read_fact_table(spark, os.path.join(sf001, "pageview_facts.parquet"))
     df = sites.views_by_family_platform(facts, read_table(spark, sf001, "wiki_sites"))
     assert "BroadcastHashJoin" in plan_of(df)
+
+
+def test_each_change_event_is_parsed_once(spark, sf001):
+    from wikipulse.operators import edits
+    records = read_table(spark, sf001, "change_events")
+    plan = plan_of(edits.edits_per_wiki_day(records))
+    assert plan.count("parseJson") == 1

@@ -31,14 +31,23 @@ _NUMBER_TYPES = r"\A(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)\z"
 _ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
-def json_doc(value: Column) -> Column:
-    """The parsed document (VARIANT); null unless the text is exactly one JSON value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("," + SENTINEL + "]")))
+def parse_wrapped(value: Column) -> Column:
+    """``[value, SENTINEL]`` parsed as one VARIANT; null when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("," + SENTINEL + "]")))
+
+
+def document_of(wrapped: Column) -> Column:
+    """The value's document from ``parse_wrapped``; null unless it was exactly one JSON value."""
     single = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL_VALUE))
               & F.variant_get(wrapped, "$[2]", "variant").isNull())
     return F.when(single, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def json_doc(value: Column) -> Column:
+    """The parsed document (VARIANT); null unless the text is exactly one JSON value."""
+    return document_of(parse_wrapped(value))
+
+
 def is_json_object(value: Column, doc: Column) -> Column:
     """True exactly when ``value`` is one JSON object; never null."""
     return F.coalesce(doc.isNotNull() & value.rlike(_OBJECT_START), F.lit(False))

@@ -13,11 +13,23 @@ from pyspark.sql import functions as F
 from wikipulse.functions import events as fe
 
 
+def with_parsed_json(df: DataFrame, text_col: str, doc_col: str = "doc", valid_col: str = "is_valid") -> DataFrame:
+    """Add the parsed document of a JSON text column and whether it is one object.
+
+    The parse runs inside a one-element ``explode``.  Filters on the document
+    are then evaluated on the parsed column; without that barrier Spark pushes
+    them below the projection, where each one carries its own copy of the
+    parse (filters get no common-subexpression elimination).  Every value is
+    parsed exactly once.
+    """
+    parsed = df.select("*", F.explode(F.array(fe.parse_wrapped(F.col(text_col)))).alias("_parsed"))
+    return (parsed.withColumn(doc_col, fe.document_of(F.col("_parsed"))).drop("_parsed")
+            .withColumn(valid_col, fe.is_json_object(F.col(text_col), F.col(doc_col))))
+
+
 def decode(records: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed VARIANT), ``is_valid`` (one JSON object) and ``is_edit``."""
-    doc = fe.json_doc(F.col("value"))
-    return (records.withColumn("doc", doc)
-            .withColumn("is_valid", fe.is_json_object(F.col("value"), F.col("doc")))
+    return (with_parsed_json(records, "value")
             .withColumn("is_edit", F.col("is_valid") & fe.is_edit(F.col("doc"))))
 
 

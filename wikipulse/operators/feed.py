@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wikipulse.functions import events as fe
 from wikipulse.functions.events import utc_date
 from wikipulse.functions import sse
+from wikipulse.operators.events import with_parsed_json
 
 
 def decode_frames(captures: DataFrame) -> DataFrame:
@@ -32,12 +33,12 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     (a message whose data is not a JSON object), ``error`` or ``ignore``."""
     is_message = F.col("event").isNull() | (F.col("event") == "message")
     has_data = F.coalesce(F.length("data") > 0, F.lit(False))
-    valid = fe.is_json_object(F.col("data"), fe.json_doc(F.col("data")))
-    kind = (F.when(is_message & has_data & valid, "relay")
+    parsed = with_parsed_json(frames, "data", "_doc", "_valid")
+    kind = (F.when(is_message & has_data & F.col("_valid"), "relay")
             .when(is_message & has_data, "reject")
             .when(F.col("event") == "error", "error")
             .otherwise("ignore"))
-    return frames.withColumn("kind", kind)
+    return parsed.withColumn("kind", kind).drop("_doc", "_valid")
 
 
 def relayed_events(frames: DataFrame) -> DataFrame:

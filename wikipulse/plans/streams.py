@@ -25,7 +25,7 @@ from wikipulse.sources.topic import read_landed_topic_stream
 from wikipulse.streaming import aggregates as agg
 from wikipulse.streaming.capture import CaptureStats, EditCapture, capture_edits
 from wikipulse.streaming.relay import FeedRelay, relay_feed
-from wikipulse.functions import events as fe
+from wikipulse.operators.events import with_parsed_json
 
 log = logging.getLogger(__name__)
 
@@ -132,9 +132,7 @@ def trend_report(spark: SparkSession, log_dir: str, n: int = 10) -> DataFrame:
     Lines that are not JSON objects are skipped and counted; a missing log
     gives no rows and an error message instead of a failure.
     """
-    lines = read_edit_log(spark, log_dir, missing_ok=True)
-    docs = lines.select(F.col("line"), fe.json_doc(F.col("line")).alias("doc"))
-    docs = docs.withColumn("is_valid", fe.is_json_object(F.col("line"), F.col("doc")))
+    docs = with_parsed_json(read_edit_log(spark, log_dir, missing_ok=True), "line")
     totals = docs.agg(F.count(F.lit(1)).alias("lines"), F.count_if("is_valid").alias("events")).first()
     if totals["lines"] == 0:
         log.error("edit log %s is missing or empty; run the edit capture first", log_dir)
