@@ -99,3 +99,12 @@ def test_date_slice_prunes_partitions(spark, workdir):
     assert read_fact_table(spark, f"{workdir}/nothing-here").count() == 0
     assert [c for c in read_fact_table(spark, table).columns] == ["project", "page_title", "view_counts", "view_date"]
     assert read_fact_table(spark, table).where(F.col("view_date").isNull()).count() == 0
+
+
+def test_single_day_helper_with_dev_flag(spark, workdir):
+    from wikipulse.plans.pageview_load import load_dump_day
+    d1 = dt.date(2024, 3, 1)
+    land(workdir, d1, DAY1)
+    report = load_dump_day(spark, f"{workdir}/landing/*/*", f"{workdir}/facts", d1, dev=True)
+    assert report.rows == 2 and report.rows_per_date == {d1: 2}
+    assert rows_of(spark, f"{workdir}/facts") == sorted([("en", "A", 3, d1), ("en", "Quoted", 4, d1)])
