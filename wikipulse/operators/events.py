@@ -164,3 +164,16 @@ SELECT kafka_partition, kafka_offset, wiki, type, event_time, kafka_ts,
        CAST(floor((epoch_us(kafka_ts) - epoch_us(event_time)) / 1000000) AS BIGINT) AS lag_seconds
 FROM timed WHERE event_time IS NOT NULL AND epoch_us(kafka_ts) - epoch_us(event_time) > CAST(3600 AS BIGINT) * 1000000
 """
+
+EVENT_FIELDS_SQL = f"""
+WITH {EVENTS_SQL_CTE}
+SELECT kafka_partition, kafka_offset,
+       json_extract_string(value, '$.type') AS type, json_extract_string(value, '$.title') AS title,
+       json_extract_string(value, '$.wiki') AS wiki, json_extract_string(value, '$.user') AS "user",
+       TRY_CAST(json_extract(value, '$.bot') AS BOOLEAN) AS bot,
+       TRY_CAST(json_extract(value, '$.namespace') AS INTEGER) AS namespace,
+       json_extract_string(value, '$.meta.dt') AS meta_dt,
+       TRY_CAST(json_extract_string(value, '$.meta.dt') AS TIMESTAMPTZ) AS event_time,
+       coalesce(json_extract_string(value, '$.meta.id'), 'N/A') AS event_id
+FROM classified WHERE is_valid
+"""

@@ -98,3 +98,11 @@ SELECT view_date, count(*) AS row_count, sum(view_counts)::BIGINT AS total_views
        count(*) FILTER (WHERE view_counts IS NULL) AS null_views
 FROM pageview_facts GROUP BY view_date
 """
+
+# Column types as Spark names them, from DuckDB's description of the table.
+FACT_SCHEMA_SQL = """
+SELECT CAST(row_number() OVER () AS INTEGER) AS ordinal, column_name,
+       CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'DATE' THEN 'date'
+                        WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END AS data_type
+FROM (DESCRIBE SELECT * FROM pageview_facts)
+"""
