@@ -88,3 +88,59 @@ def capture_gaps(captures: DataFrame) -> DataFrame:
     gap = (F.unix_micros(F.col("received_at")) - F.unix_micros(prev)) / F.lit(1_000_000)
     return joined.select("capture_file", "folder", "received_at", prev.alias("prev_received_at"),
                          gap.alias("gap_seconds"))
+
+
+# DuckDB statements over a ``feed_captures`` view.
+FRAMES_SQL_CTE = r"""
+framed AS (
+  SELECT capture_file, list_filter(string_split(body, chr(10) || chr(10)), lambda f: f <> '') AS fs
+  FROM feed_captures
+), exploded AS (
+  SELECT capture_file, unnest(fs) AS frame, CAST(generate_subscripts(fs, 1) AS INTEGER) AS frame_no FROM framed
+), parsed AS (
+  SELECT capture_file, frame_no,
+         list_transform(list_filter(string_split(frame, chr(10)), lambda l: NOT starts_with(l, ':')),
+           lambda l: CASE WHEN strpos(l, ':') > 0
+                     THEN {'name': substr(l, 1, strpos(l, ':') - 1),
+                           'value': CASE WHEN starts_with(substr(l, strpos(l, ':') + 1), ' ')
+                                         THEN substr(l, strpos(l, ':') + 2) ELSE substr(l, strpos(l, ':') + 1) END}
+                     ELSE {'name': l, 'value': ''} END) AS fields
+  FROM exploded
+), named AS (
+  SELECT capture_file, frame_no,
+         list_filter(fields, lambda f: f.name = 'event') AS events,
+         list_filter(fields, lambda f: f.name = 'id') AS ids,
+         list_filter(fields, lambda f: f.name = 'data') AS datas
+  FROM parsed
+), frames AS (
+  SELECT capture_file, frame_no,
+         CASE WHEN len(events) > 0 THEN events[-1].value END AS event,
+         CASE WHEN len(ids) > 0 THEN ids[-1].value END AS event_id,
+         CASE WHEN len(datas) > 0 THEN array_to_string(list_transform(datas, lambda f: f.value), chr(10)) END AS data
+  FROM named
+), relayed AS MATERIALIZED (
+  SELECT capture_file, frame_no, data AS value FROM frames
+  WHERE (event IS NULL OR event = 'message') AND length(data) > 0
+    AND CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' ELSE false END
+)"""
+
+SSE_FRAME_DECODE_SQL = f"""
+WITH {FRAMES_SQL_CTE}
+SELECT capture_file, frame_no, event, event_id, data FROM frames
+"""
+
+FEED_ERROR_FRAMES_SQL = f"""
+WITH {FRAMES_SQL_CTE}
+SELECT capture_file, frame_no, data FROM frames WHERE event = 'error'
+"""
+
+FEED_RELAY_SQL = f"""
+WITH {FRAMES_SQL_CTE}
+SELECT capture_file, frame_no, value FROM relayed
+"""
+
+FEED_EDIT_CAPTURE_SQL = f"""
+WITH {FRAMES_SQL_CTE}
+SELECT replace(value, chr(10), ' ') AS line FROM relayed
+WHERE json_type(value, '$.type') = 'VARCHAR' AND json_extract_string(value, '$.type') = 'edit'
+"""
