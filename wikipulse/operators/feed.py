@@ -144,3 +144,32 @@ WITH {FRAMES_SQL_CTE}
 SELECT replace(value, chr(10), ' ') AS line FROM relayed
 WHERE json_type(value, '$.type') = 'VARCHAR' AND json_extract_string(value, '$.type') = 'edit'
 """
+
+FEED_CAPTURE_HEALTH_SQL = f"""
+WITH {FRAMES_SQL_CTE}, kinds AS (
+  SELECT f.capture_file,
+         count(*) AS frames,
+         count(*) FILTER (WHERE r.capture_file IS NOT NULL) AS relayed,
+         count(*) FILTER (WHERE r.capture_file IS NULL AND (f.event IS NULL OR f.event = 'message')
+                          AND length(f.data) > 0) AS rejected,
+         count(*) FILTER (WHERE f.event = 'error') AS errors,
+         count(*) FILTER (WHERE f.event IS NULL AND f.event_id IS NULL AND f.data IS NULL) AS comment_only
+  FROM frames f LEFT JOIN relayed r ON r.capture_file = f.capture_file AND r.frame_no = f.frame_no
+  GROUP BY f.capture_file
+)
+SELECT c.capture_file, c.received_at, CAST(coalesce(k.frames, 0) AS INTEGER) AS frames,
+       coalesce(k.relayed, 0) AS relayed, coalesce(k.rejected, 0) AS rejected, coalesce(k.errors, 0) AS errors,
+       coalesce(k.comment_only, 0) AS comment_only, NOT ends_with(c.body, chr(10) || chr(10)) AS cut_off
+FROM feed_captures c LEFT JOIN kinds k USING (capture_file)
+"""
+
+FEED_CAPTURE_GAPS_SQL = r"""
+WITH c AS (
+  SELECT capture_file, received_at, regexp_extract(capture_file, '^(.*)/[^/]*$', 1) AS folder FROM feed_captures
+)
+SELECT capture_file, folder, received_at,
+       lag(received_at) OVER (PARTITION BY folder ORDER BY received_at, capture_file) AS prev_received_at,
+       (epoch_us(received_at) - epoch_us(lag(received_at) OVER (PARTITION BY folder ORDER BY received_at, capture_file)))
+         / 1000000.0 AS gap_seconds
+FROM c
+"""

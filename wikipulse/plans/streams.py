@@ -174,3 +174,22 @@ def feed_edit_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_edit_capture(spark, topic, f"{work}/capture")
     return read_edit_log(spark, f"{work}/capture/edit_log")
 
+
+
+# DuckDB statement of the report over a ``change_events`` view: the top ten
+# titles of the stored edits, with the formatted line.
+EDIT_TREND_REPORT_SQL = """
+WITH valid AS MATERIALIZED (
+  SELECT value FROM change_events WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+), edit_events AS (
+  SELECT CASE WHEN json_type(value, '$.title') = 'VARCHAR' THEN json_extract_string(value, '$.title') END AS title
+  FROM valid WHERE json_type(value, '$.type') = 'VARCHAR' AND json_extract_string(value, '$.type') = 'edit'
+), ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, title) AS INTEGER) AS rank, title, count(*) AS edits
+  FROM edit_events WHERE title IS NOT NULL GROUP BY title ORDER BY edits DESC, title LIMIT 10
+)
+SELECT rank, title, edits,
+       lpad(CAST(rank AS VARCHAR), 2, ' ') || '. ' || rpad(title, CAST(greatest(length(title), 60) AS INTEGER), ' ')
+         || ' | Edits: ' || CAST(edits AS VARCHAR) AS report_line
+FROM ranked
+"""
