@@ -37,3 +37,20 @@ def test_each_change_event_is_parsed_once(spark, sf001):
     records = read_table(spark, sf001, "change_events")
     plan = plan_of(edits.edits_per_wiki_day(records))
     assert plan.count("parseJson") == 1
+
+
+def test_spread_only_when_a_scan_is_narrower_than_the_cluster(spark):
+    from wikipulse.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 100, numPartitions=1)
+    wide = spark.range(0, 100, numPartitions=cores * 2)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert spread(wide) is wide
+
+
+def test_broadcast_falls_back_above_the_bound(spark):
+    from wikipulse.operators.sites import broadcast_if_small
+    rows = spark.range(0, 10)
+    hinted = broadcast_if_small(rows, 100)._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" in hinted
+    assert broadcast_if_small(rows, 5) is rows
