@@ -196,6 +196,17 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
+def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` without those that near-duplicate a document with a smaller id.
+
+    Rows with a null ``doc_id`` stay, and so do all rows of an id that has one
+    to keep.
+    """
+    dropped = (near_duplicates(documents, size, percent).groupBy("doc_id")
+               .agg(F.bool_or("kept").alias("kept")).where("NOT kept").select("doc_id"))
+    return documents.join(store(dropped, "dropped"), "doc_id", "left_anti").select(*documents.columns)
+
+
 def document_groups(spark: SparkSession, tables_dir: str, size: int = 4) -> DataFrame:
     """Groups of near-duplicates among all stored documents."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), size)

@@ -160,11 +160,11 @@ def pack_documents(documents: DataFrame, ranks_file: str, length: int = SEQUENCE
         pack, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint")
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All stored documents packed into sequences of 1024 tokens.
+def default_ranks_file() -> str:
+    """The token ranks in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
-    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken`` and defaults to the
-    environment variable ``TOKENIZER_DIR``.
-    """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_documents(read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"))
+
+def packed_sequences(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """All stored documents packed into sequences of 1024 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), ranks_file or default_ranks_file())

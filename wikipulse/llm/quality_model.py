@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.llm.buffers import hash_words, text_blocks
@@ -203,7 +203,16 @@ def score_documents(documents: DataFrame, model: LineModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
 
 
-def held_out() -> "F.Column":
+def keep_good(documents: DataFrame, model: LineModel, min_score: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` whose text scores at least ``min_score``, unchanged."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(*line_features(batch.column("text"))) >= min_score))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
+def held_out() -> Column:
     """Whether a document is kept from training, by a checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
