@@ -9,9 +9,9 @@
 4. Remaining pairs are confirmed on their full sets.
 
 Buckets are never turned into all their pairs.  First each node is compared
-with the most similar first node of its buckets.  What is then connected is
-not compared again: only nodes outside their bucket's largest component meet
-the rest of the bucket.
+with the most similar of its buckets' central nodes.  What is then connected is
+not compared again: only for nodes outside their bucket's largest component
+further partners are looked up, by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wikipulse.llm.buffers import hash_words, mix, text_blocks
@@ -124,12 +124,11 @@ def estimate(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(compare, "a binary, b binary, similarity double")
 
 
-def confirm(pairs: DataFrame, carriers: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets share at least ``percent`` of their union.
+def full_sets(wanted: DataFrame, carriers: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    """``(node, shingles)``: the whole shingle set of each ``wanted`` node, 8 bytes a shingle.
 
     ``carriers`` (``node``, ``doc_id``) names a document that has each node's text.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = carriers.join(wanted, "node").select("doc_id").distinct()
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +137,12 @@ def confirm(pairs: DataFrame, carriers: DataFrame, documents: DataFrame, size: i
             yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.binary()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
-    sets = documents.select("doc_id", "text").join(ids, "doc_id").select("text").mapInArrow(to_sets, "node binary, shingles binary")
+    return documents.select("doc_id", "text").join(ids, "doc_id").select("text").mapInArrow(to_sets, "node binary, shingles binary")
+
+
+def confirm(pairs: DataFrame, carriers: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets share at least ``percent`` of their union."""
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), carriers, documents, size)
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,6 +158,34 @@ def confirm(pairs: DataFrame, carriers: DataFrame, documents: DataFrame, size: i
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a binary, b binary")
 
 
+def pairs_across(open_nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes with different ``root`` that can share ``percent`` of their union.
+
+    Such sets have a common shingle among the rarest of each, so many that the
+    rest is too small for the wanted overlap.  Texts that differ too much are
+    told apart by their rare shingles and never meet.  ``open_nodes`` has
+    ``node``, ``root`` and ``outside``; one of each pair is outside.
+    """
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("shingles")]
+            n = np.array([len(v) for v in values], np.int64)
+            row = np.repeat(np.arange(len(n)), n)
+            yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(row)), pa.array(n[row]),
+                                              pa.array(np.concatenate(values) if values else row)], ["node", "n", "shingle"])
+
+    rows = store(sets.dropDuplicates(["node"]).mapInArrow(explode, "node binary, n bigint, shingle bigint"), "shingles")
+    frequency = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("frequency"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("frequency", "shingle"))
+    rarest = (rows.join(frequency, "shingle").withColumn("rank", rank)
+              .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).where("frequency > 1"))
+    rarest = store(rarest.join(open_nodes, "node").select("shingle", "node", "n", "root", "outside"), "rarest")
+    a = rarest.where("outside").select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
+    b = rarest.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"), "outside")
+    fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return a.join(b, "shingle").where(fits & F.expr("root_a <> root_b AND (NOT outside OR a < b)")).select("a", "b").distinct()
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``documents``.
 
@@ -169,10 +201,14 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     sketch = lambda name: nodes.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"))
     likely = lambda pairs: estimate(pairs.join(sketch("a"), "a").join(sketch("b"), "b")).where(F.col("similarity") >= MIN_ESTIMATE)
 
+    # The node that shares most buckets with others is the likely original of its copies.
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = store(members.join(shared, "bucket").select("bucket", "node", "first"), "buckets")
-    pairs = members.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = store(members.join(shared, "bucket"), "buckets")
+    popular = members.groupBy("node").agg(F.struct(F.sum("n"), F.col("node")).alias("popular"))
+    first = members.join(popular, "node").groupBy("bucket").agg(F.max("popular")["node"].alias("first"))
+    pairs = (members.join(first, "bucket").where("node <> first")
+             .select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
     best = likely(pairs).groupBy("a").agg(F.max_by("b", "similarity").alias("b"))
     carriers = nodes.select("node", "doc_id")
     links = store(confirm(store(best, "pairs"), carriers, documents, size, percent), "links")
@@ -182,10 +218,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
               .select("bucket", "node", F.coalesce("root", "node").alias("root")))
     main = (placed.groupBy("bucket", "root").count().groupBy("bucket")
             .agg(F.max_by("root", "count").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts"))
-    placed = store(placed.join(main, "bucket"), "open-buckets")
-    outside = placed.where("root <> main").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    rest = placed.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"), (F.col("root") == F.col("main")).alias("in_main"))
-    pairs = outside.join(rest, "bucket").where("root_a <> root_b AND (in_main OR a < b)").select("a", "b").distinct()
+    open_nodes = store(placed.join(main, "bucket").groupBy("node", "root")
+                       .agg(F.bool_or(F.col("root") != F.col("main")).alias("outside")), "open-nodes")
+    pairs = pairs_across(open_nodes, full_sets(open_nodes.select("node"), carriers, documents, size), percent)
     more = confirm(store(likely(pairs), "pairs"), carriers, documents, size, percent)
     roots = connected_components(links.unionByName(more))
 
