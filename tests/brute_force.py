@@ -24,7 +24,8 @@ def parse_line(line: str):
                 out.append(line[pos + 1:j])
                 pos = j + 2
                 continue
-        k = line.find(" ", pos)
+        # Text after a closing quote belongs to the field, up to the next space.
+        k = line.find(" ", j + 1 if pos < n and line[pos] == '"' else pos)
         if k == -1:
             out.append(line[pos:])
             pos = None

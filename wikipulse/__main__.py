@@ -58,9 +58,9 @@ def cmd_capture(spark, a) -> int:
     writer = CsvWriter(a.out, a.csv_header.split(",")) if a.csv_header else NdjsonWriter(a.out)
     capture = EditCapture(writer, ParquetBatchWriter(a.quarantine), wiki=a.wiki)
     if a.landed_topic:
-        records = read_landed_topic_stream(spark, a.landed_topic, recursive=True)
+        records = read_landed_topic_stream(spark, a.landed_topic, recursive=True, max_files_per_trigger=a.files_per_batch)
     elif a.bootstrap_servers and a.topic:
-        records = read_kafka_stream(spark, a.bootstrap_servers, a.topic)
+        records = read_kafka_stream(spark, a.bootstrap_servers, a.topic, max_offsets_per_trigger=a.records_per_batch)
     else:
         raise SystemExit("capture needs --landed-topic or both --bootstrap-servers and --topic")
     stats = capture_edits(records, capture, a.checkpoint, "continuous" if a.continuous else "availableNow")
@@ -78,7 +78,7 @@ def cmd_relay(spark, a) -> int:
     from wikipulse.streaming.relay import FeedRelay, relay_feed
     relay = FeedRelay(KafkaTopicWriter(a.bootstrap_servers, a.topic), ParquetBatchWriter(a.errors),
                       ParquetBatchWriter(a.rejects))
-    relay_feed(read_capture_files_stream(spark, a.captures), relay, a.checkpoint,
+    relay_feed(read_capture_files_stream(spark, a.captures, a.files_per_batch), relay, a.checkpoint,
                "continuous" if a.continuous else "availableNow")
     if a.continuous:
         spark.streams.awaitAnyTermination()
@@ -130,6 +130,8 @@ def parser() -> argparse.ArgumentParser:
     cap.add_argument("--checkpoint", required=True)
     cap.add_argument("--wiki")
     cap.add_argument("--csv-header", help="comma-separated top-level fields; writes CSV instead of NDJSON")
+    cap.add_argument("--records-per-batch", type=int, default=5_000_000, help="most topic records in one micro-batch")
+    cap.add_argument("--files-per-batch", type=int, default=200, help="most landed files in one micro-batch")
     cap.add_argument("--continuous", action="store_true")
     cap.set_defaults(run=cmd_capture)
 
@@ -140,6 +142,7 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--errors", required=True)
     r.add_argument("--rejects", required=True)
     r.add_argument("--checkpoint", required=True)
+    r.add_argument("--files-per-batch", type=int, default=2000, help="most capture files in one micro-batch")
     r.add_argument("--continuous", action="store_true")
     r.set_defaults(run=cmd_relay)
 

@@ -8,7 +8,8 @@ functions:
 * tokens after the fourth are ignored, missing fields are null;
 * a field starting with ``"`` whose closing quote is followed by a space or the
   line end loses both quotes; with no closing quote it takes the rest of the
-  line, spaces included; any other field starting with a quote is verbatim;
+  line, spaces included; text after the closing quote keeps the whole field
+  verbatim, up to the next space;
 * an empty field or ``""`` is null;
 * counts are null unless the field is a base-10 integer that fits 64 bits.
 """
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 
 # One field, as three alternative groups: the content of a closed quoted field,
 # the content of an unclosed quoted field running to the end of the line, or a
-# plain run of non-space characters.  Each field is followed by one space or
+# plain run of non-space characters, which after a closed quote may start with
+# quoted spaces.  Each field is followed by one space or
 # the end of the line.
-_FIELD = r'(?:"([^"]*)"|"([^"]*)\z|([^ ]*))'
+_FIELD = r'(?:"([^"]*)"|"([^"]*)\z|("[^"]*"[^ ]+|[^ ]*))'
 _SEP = r"( |\z)"
 
 # Whole-line pattern.  Field k (0..3) owns groups 4k+1 (closed content),

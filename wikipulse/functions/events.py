@@ -10,9 +10,8 @@ either breaks the parse or moves the sentinel out of second place.  The
 document is the array's first element, and it is an object exactly when the
 text starts (after JSON whitespace) with ``{``.  Only a value that itself ends
 with ``,`` plus the sentinel plus ``]`` could pass for valid by mistake.
-Objects that repeat a key are valid JSON; Spark accepts them (last value
-wins) when ``spark.sql.variant.allowDuplicateKeys`` is on, as in sessions
-from ``wikipulse.session.build_session``, and rejects them otherwise.
+Objects that repeat a key are valid JSON and the last value wins; jobs that
+parse events turn this on through ``wikipulse.session.accept_repeated_keys``.
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikipulse.functions import events as fe
+from wikipulse.session import accept_repeated_keys
 
 
 def with_parsed_json(df: DataFrame, text_col: str, doc_col: str = "doc", valid_col: str = "is_valid") -> DataFrame:
@@ -22,6 +23,7 @@ def with_parsed_json(df: DataFrame, text_col: str, doc_col: str = "doc", valid_c
     parse (filters get no common-subexpression elimination).  Every value is
     parsed exactly once.
     """
+    accept_repeated_keys(df.sparkSession)
     parsed = df.select("*", F.explode(F.array(fe.parse_wrapped(F.col(text_col)))).alias("_parsed"))
     return (parsed.withColumn(doc_col, fe.document_of(F.col("_parsed"))).drop("_parsed")
             .withColumn(valid_col, fe.is_json_object(F.col(text_col), F.col(doc_col))))

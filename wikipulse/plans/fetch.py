@@ -41,25 +41,25 @@ def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
 
 def fetch_one(url: str, path: str, timeout: float) -> tuple[str, int, str | None]:
     """Download ``url`` to ``path`` atomically; returns (status, bytes, error)."""
-    fs, target = _filesystem(path)
-    if fs.get_file_info(target).type != pafs.FileType.NotFound:
-        return "skipped", 0, None
-    parent = target.rsplit("/", 1)[0]
-    fs.create_dir(parent, recursive=True)
-    tmp = f"{target}.part-{uuid.uuid4().hex}"
-    size = 0
+    tmp = fs = None
     try:
+        fs, target = _filesystem(path)
+        if fs.get_file_info(target).type != pafs.FileType.NotFound:
+            return "skipped", 0, None
+        fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+        tmp, size = f"{target}.part-{uuid.uuid4().hex}", 0
         with urllib.request.urlopen(url, timeout=timeout) as resp, fs.open_output_stream(tmp) as out:
-            while True:
-                chunk = resp.read(CHUNK_BYTES)
-                if not chunk:
-                    break
+            expected = resp.headers.get("Content-Length") if resp.headers else None
+            while chunk := resp.read(CHUNK_BYTES):
                 out.write(chunk)
                 size += len(chunk)
+        # A connection that drops early ends like a complete one.
+        if expected is not None and size != int(expected):
+            raise OSError(f"transfer ended after {size} of {expected} bytes")
         fs.move(tmp, target)
         return "fetched", size, None
     except Exception as exc:
-        if fs.get_file_info(tmp).type != pafs.FileType.NotFound:
+        if tmp and fs.get_file_info(tmp).type != pafs.FileType.NotFound:
             fs.delete_file(tmp)
         return "failed", 0, f"{type(exc).__name__}: {exc}"
 

@@ -5,7 +5,8 @@ One job covers one day, a development hour of one day, or a range of days
 lenient dump rules, dated from each file's base name and written partitioned
 by ``view_date``.  By default only the dates that receive rows are replaced;
 a whole-table overwrite is offered as ``static``.
-Row counts are collected while writing (``observe``), in the same pass.
+Files that lie in a requested day's folder but are dated otherwise are counted
+and left out, so a load never touches other dates.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from wikipulse.operators.dumps import to_fact_rows
 from wikipulse.operators.facts import project_filter
 from wikipulse.sinks.facts import DYNAMIC, write_fact_rows
 from wikipulse.sources.dumps import read_dump_lines
+from wikipulse.sources.facts import read_fact_table
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +60,7 @@ class LoadReport:
     written: bool = False
     rows: int = 0
     rows_per_date: dict[date, int] = field(default_factory=dict)
+    misfiled: int = 0
 
 
 def load_dump_days(spark: SparkSession, landing_roots: str, table_path: str, first_day: date | None = None,
@@ -77,22 +80,27 @@ def load_dump_days(spark: SparkSession, landing_roots: str, table_path: str, fir
     report = LoadReport(days, mode)
     rows = to_fact_rows(read_dump_lines(spark, landing_roots, days, hour))
     rows = project_filter(rows, project)
-    if rows.isEmpty():
+    asked = F.coalesce(F.col("view_date").between(F.lit(first_day), F.lit(last_day)), F.lit(False))
+    if rows.where(asked).isEmpty():
         log.warning("no dump rows for %s..%s%s; nothing written", first_day, last_day,
                     "" if hour is None else f" hour {hour}")
         return report
     obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
-    per_day = [F.count_if(F.col("view_date") == F.lit(d)).alias(f"d{d:%Y%m%d}") for d in days]
-    write_fact_rows(rows.observe(obs, F.count(F.lit(1)).alias("rows"), *per_day), table_path, mode)
+    # One bit for each day that got rows; the counts are then read from those partitions alone.
+    day_number = F.when(asked, F.datediff("view_date", F.lit(first_day)) + 1)
+    seen = F.bitmap_construct_agg(F.bitmap_bit_position(day_number))
+    observed = rows.observe(obs, F.count_if(asked).alias("rows"), F.count_if(~asked).alias("other"), seen.alias("seen"))
+    write_fact_rows(observed.where(asked), table_path, mode, by_date=len(days) > 1)
     metrics = obs.get
     report.written = True
-    report.rows = int(metrics.get("rows", 0))
-    report.rows_per_date = {d: int(metrics.get(f"d{d:%Y%m%d}", 0)) for d in days}
+    report.rows, report.misfiled = int(metrics["rows"]), int(metrics["other"])
+    loaded = [d for i, d in enumerate(days) if metrics["seen"][i // 8] >> i % 8 & 1]
+    counts = read_fact_table(spark, table_path).where(F.col("view_date").isin(loaded)).groupBy("view_date").count().collect()
+    report.rows_per_date = dict.fromkeys(days, 0) | {r["view_date"]: r["count"] for r in counts}
     for d, n in report.rows_per_date.items():
         log.info("loaded %s rows for %s", f"{n:,}", d)
-    other = report.rows - sum(report.rows_per_date.values())
-    if other:
-        log.warning("%s rows carry a date outside the requested days", other)
+    if report.misfiled:
+        log.warning("%s rows carry a date outside the requested days and were left out", report.misfiled)
     return report
 
 

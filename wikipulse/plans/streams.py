@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.operators import edits as oe
-from wikipulse.session import path_exists, scratch_dir
+from wikipulse.session import is_folder, path_exists, scratch_dir
 from wikipulse.sinks.batch_writers import KeyedTableWriter, NdjsonWriter, ParquetBatchWriter
 from wikipulse.sinks.landed_topic import LandedTopicWriter
 from wikipulse.sources.captures import read_capture_table_stream
 from wikipulse.sources.edit_log import read_edit_log
-from wikipulse.sources.tables import CHANGE_EVENTS, FEED_CAPTURES
+from wikipulse.sources.tables import CHANGE_EVENTS, FEED_CAPTURES, table_path
 from wikipulse.sources.topic import read_landed_topic_stream
 from wikipulse.streaming import aggregates as agg
 from wikipulse.streaming.capture import CaptureStats, EditCapture, capture_edits
@@ -32,14 +32,32 @@ log = logging.getLogger(__name__)
 TOPIC = "wiki_changes"
 
 
-def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+#: Files of a stored table that one micro-batch takes at most.
+FILES_PER_BATCH = 200
+
+
+def _table_files(spark: SparkSession, tables_dir: str, name: str) -> dict[str, str | None]:
+    """Where a stream finds a table: its folder of part files, or the single file.
+
+    Spark does not stream a single file by its own path, so that one is picked
+    by name from the folder around it.
+    """
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return {"path": path, "file_glob": None}
+    return {"path": tables_dir, "file_glob": f"{name}.parquet"}
+
+
+def topic_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The change-event table read as a stream of topic records."""
-    return read_landed_topic_stream(spark, tables_dir, file_glob=f"{CHANGE_EVENTS}.parquet")
+    return read_landed_topic_stream(spark, **_table_files(spark, tables_dir, CHANGE_EVENTS),
+                                    max_files_per_trigger=files_per_batch)
 
 
-def capture_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def capture_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The feed-capture table read as a stream of captures."""
-    return read_capture_table_stream(spark, tables_dir, file_glob=f"{FEED_CAPTURES}.parquet")
+    return read_capture_table_stream(spark, **_table_files(spark, tables_dir, FEED_CAPTURES),
+                                     max_files_per_trigger=files_per_batch)
 
 
 def run_edit_capture(spark: SparkSession, records: DataFrame, work: str, wiki: str | None = None) -> CaptureStats:

@@ -63,6 +63,18 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/wikipulse/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Make JSON parsing take objects that repeat a key, whatever the session was built with."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, through its Hadoop file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of ``path``."""
     jvm = spark.sparkContext._jvm

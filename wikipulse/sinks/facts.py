@@ -10,18 +10,23 @@ DYNAMIC = "dynamic"
 STATIC = "static"
 
 
-def write_fact_rows(rows: DataFrame, path: str, mode: str = DYNAMIC, max_records_per_file: int = 5_000_000) -> None:
+def write_fact_rows(rows: DataFrame, path: str, mode: str = DYNAMIC, max_records_per_file: int = 5_000_000,
+                    by_date: bool = False) -> None:
     """Write fact rows partitioned by ``view_date``.
 
     ``dynamic`` replaces only the dates that receive rows and keeps every
-    other date; ``static`` replaces the whole table.  No shuffle is added:
-    each read task writes its own file per date it holds.  Rows are sorted
+    other date; ``static`` replaces the whole table.  With
+    ``by_date`` rows are first gathered by date (a large date is still split),
+    so that a load of many days writes few files; otherwise each read task
+    writes its own file per date it holds.  Rows are sorted
     within each task by date, project and title (the writer sorts by date
     anyway), so Parquet row-group statistics let project and title filters
     skip most of a file.
     """
     if mode not in (DYNAMIC, STATIC):
         raise ValueError(f"unknown overwrite mode {mode!r}")
+    if by_date:
+        rows = rows.hint("rebalance", "view_date")
     (rows.select(*FACT_COLUMNS).sortWithinPartitions("view_date", "project", "page_title")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", mode)

@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wikipulse.sinks.batch_writers import batch_folder
+from wikipulse.sinks.batch_writers import ScopedFolders
 
 # Offsets of batch b start at b * OFFSET_STRIDE, so they rise across batches.
 OFFSET_STRIDE = 1_000_000_000
 
 
-class LandedTopicWriter:
+class LandedTopicWriter(ScopedFolders):
     def __init__(self, root: str, topic: str, partitions: int = 8,
                  order_cols: tuple[str, ...] = ("capture_file", "frame_no")):
         self.root = root
@@ -41,4 +41,4 @@ class LandedTopicWriter:
             F.col("value").cast("string").alias("value"),
             *[F.col(c) for c in order],
         )
-        records.write.mode("overwrite").parquet(batch_folder(self.root, batch_id))
+        records.write.mode("overwrite").parquet(self.folder(self.root, batch_id))

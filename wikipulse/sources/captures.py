@@ -32,13 +32,13 @@ def read_capture_table_stream(spark: SparkSession, path: str, file_glob: str | N
 
 
 def read_capture_files_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming capture rows from ``.sse`` files under ``root``, one row per file.
+    """Streaming capture rows from all files under ``root``, one row per file.
 
     ``capture_file`` is the file's path below ``root``; ``received_at`` its
     modification time.
     """
     reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.sse"))
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(root)

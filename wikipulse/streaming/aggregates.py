@@ -9,6 +9,7 @@ result is each key's row from its latest batch.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,13 @@ def _event_time() -> F.Column:
     return fe.iso_instant(fe.as_string(_doc(), "$.meta.dt"))
 
 
+def stream_folder(out_dir: str, checkpoint: str) -> str:
+    """The updates of one stream; counts under another checkpoint start anew beside them."""
+    return f"{out_dir.rstrip('/')}/{hashlib.sha1(checkpoint.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def _run_updates(updates: DataFrame, out_dir: str, checkpoint: str, trigger: str) -> None:
-    writer = ParquetBatchWriter(out_dir)
+    writer = ParquetBatchWriter(stream_folder(out_dir, checkpoint))
     query = start_foreach_batch(updates, writer.write, checkpoint, trigger=trigger, output_mode="update")
     if trigger == AVAILABLE_NOW:
         run_to_end(query)
@@ -58,7 +64,7 @@ def run_edits_per_wiki(spark: SparkSession, records: DataFrame, out_dir: str, ch
                        trigger: str = AVAILABLE_NOW) -> DataFrame:
     counts = edits_per_wiki_counts(records)
     _run_updates(counts, out_dir, checkpoint, trigger)
-    return _read_latest(spark, out_dir, ["wiki"], "wiki string, edits bigint")
+    return _read_latest(spark, stream_folder(out_dir, checkpoint), ["wiki"], "wiki string, edits bigint")
 
 
 def hourly_edit_windows(records: DataFrame) -> DataFrame:
@@ -73,7 +79,7 @@ def hourly_edit_windows(records: DataFrame) -> DataFrame:
 def run_hourly_edit_windows(spark: SparkSession, records: DataFrame, out_dir: str, checkpoint: str,
                             trigger: str = AVAILABLE_NOW) -> DataFrame:
     _run_updates(hourly_edit_windows(records), out_dir, checkpoint, trigger)
-    return _read_latest(spark, out_dir, ["wiki", "window_start"],
+    return _read_latest(spark, stream_folder(out_dir, checkpoint), ["wiki", "window_start"],
                         "wiki string, window_start timestamp, window_end timestamp, edits bigint")
 
 
@@ -123,8 +129,8 @@ def first_arrivals(records: DataFrame) -> DataFrame:
 def run_edit_dedup(spark: SparkSession, records: DataFrame, out_dir: str, checkpoint: str,
                    trigger: str = AVAILABLE_NOW) -> DataFrame:
     _run_updates(first_arrivals(records), out_dir, checkpoint, trigger)
-    return _read_latest(spark, out_dir, ["dedup_key"], "dedup_key string, kafka_partition int, kafka_offset bigint, "
-                                                       "event_id string, line string").drop("dedup_key")
+    schema = "dedup_key string, kafka_partition int, kafka_offset bigint, event_id string, line string"
+    return _read_latest(spark, stream_folder(out_dir, checkpoint), ["dedup_key"], schema).drop("dedup_key")
 
 
 @dataclass
@@ -183,6 +189,7 @@ def title_counts(records: DataFrame) -> DataFrame:
 
 def run_most_edited_pages(spark: SparkSession, records: DataFrame, state: RankingState, checkpoint: str,
                           trigger: str = AVAILABLE_NOW) -> DataFrame:
+    state = RankingState(stream_folder(state.updates_dir, checkpoint), stream_folder(state.ranking_dir, checkpoint), state.n)
     step = RankingStep(state)
     query = start_foreach_batch(title_counts(records), step, checkpoint, trigger=trigger, output_mode="update")
     if trigger == AVAILABLE_NOW:

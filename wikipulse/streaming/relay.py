@@ -67,6 +67,9 @@ class FeedRelay:
 
 def relay_feed(captures: DataFrame, relay: FeedRelay, checkpoint: str, trigger: str = AVAILABLE_NOW) -> RelayStats:
     """Run the relay over a streaming DataFrame of ``(capture_file, received_at, body)``."""
+    for writer in (relay.topic_writer, relay.error_writer, relay.reject_writer):
+        if hasattr(writer, "bind"):
+            writer.bind(checkpoint)
     query = start_foreach_batch(captures, relay, checkpoint, trigger=trigger)
     if trigger == AVAILABLE_NOW:
         run_to_end(query)
