@@ -51,7 +51,10 @@ ENTITIES = {
 PATTERN = r"(?<![\p{L}\d])(?:" + "|".join(ENTITIES.values()) + ")"
 #: Most texts have none of these and are passed on after one quick look.
 QUICK_LOOK = rf"[@\d]|{_TITLE}\.? \p{{Lu}}|(?:password|passwd|pwd|secret)[=:]"
-MAX_ATTEMPTS = 30
+MAX_ATTEMPTS = 40
+#: So many tries keep the length; short names and addresses then grow, because
+#: a format with few values can be used up.
+SAME_LENGTH_ATTEMPTS = 8
 
 
 def _random(seed: Column, i: Column) -> Column:
@@ -86,8 +89,10 @@ def _name(entity: Column, key: str, attempt: Column) -> Column:
                          for (s, g), names in GIVEN_NAMES.items()])
     full = F.size(parts) > 2
     retry = F.when(full & (attempt < len(GIVEN_NAMES["latin", "male"])), 0).otherwise(attempt).cast("string")
+    longer = F.repeat(F.lower(surname), F.floor(F.greatest(attempt - len(GIVEN_NAMES["latin", "male"]), F.lit(0))
+                                                / SAME_LENGTH_ATTEMPTS).cast("int"))
     return F.concat_ws(" ", F.get(parts, F.lit(0)), F.when(full, given),
-                       _alike(surname, _seed(key, surname, retry), CLASSES))
+                       _alike(F.concat(surname, longer), _seed(key, surname, retry), CLASSES))
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
@@ -98,7 +103,8 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
                                     _alike(F.regexp_extract(entity, pattern, 2), seed, CLASSES),
                                     F.regexp_extract(entity, pattern, 3))
     octets = F.array_join(F.transform(F.split(entity, r"\."), lambda _, i: (_random(seed, i) % 254 + 1).cast("string")), ".")
-    return (F.when(is_a("email"), keep(r"^()(.*)(\.\p{L}+)$"))
+    longer = F.repeat(F.lit("a"), F.floor(attempt / SAME_LENGTH_ATTEMPTS).cast("int"))
+    return (F.when(is_a("email"), F.concat(_alike(longer, seed, CLASSES), keep(r"^()(.*)(\.\p{L}+)$")))
             .when(is_a("ip"), octets)
             .when(is_a("phone"), keep(r"^(\+\d{1,3}(?=[ .(-])|)(.*)()$"))
             .when(is_a("access_key"), keep(r"^(.{4})(.*)()$"))
