@@ -54,7 +54,7 @@ QUICK_LOOK = rf"[@\d]|{_TITLE}\.? \p{{Lu}}|(?:password|passwd|pwd|secret)[=:]"
 MAX_ATTEMPTS = 40
 #: So many tries keep the length; short names and addresses then grow, because
 #: a format with few values can be used up.
-SAME_LENGTH_ATTEMPTS = 8
+SAME_LENGTH_ATTEMPTS = 3
 
 
 def _random(seed: Column, i: Column) -> Column:
@@ -67,7 +67,7 @@ def _alike(text: Column, seed: Column, classes: list[str]) -> Column:
     def swap(c: Column, i: Column) -> Column:
         return F.coalesce(*[F.when(F.instr(F.lit(s), c) > 0, F.substr(F.lit(s), _random(seed, i) % len(s) + 1, F.lit(1)))
                             for s in classes], c)
-    return F.array_join(F.transform(F.split(text, ""), swap), "")
+    return F.when(text == "", "").otherwise(F.array_join(F.transform(F.split(text, ""), swap), ""))
 
 
 def _seed(key: str, *parts: Column) -> Column:
@@ -89,8 +89,8 @@ def _name(entity: Column, key: str, attempt: Column) -> Column:
                          for (s, g), names in GIVEN_NAMES.items()])
     full = F.size(parts) > 2
     retry = F.when(full & (attempt < len(GIVEN_NAMES["latin", "male"])), 0).otherwise(attempt).cast("string")
-    longer = F.repeat(F.lower(surname), F.floor(F.greatest(attempt - len(GIVEN_NAMES["latin", "male"]), F.lit(0))
-                                                / SAME_LENGTH_ATTEMPTS).cast("int"))
+    retries = F.when(full, F.greatest(attempt - len(GIVEN_NAMES["latin", "male"]), F.lit(0))).otherwise(attempt)
+    longer = F.repeat(F.lower(surname), F.floor(retries / SAME_LENGTH_ATTEMPTS).cast("int"))
     return F.concat_ws(" ", F.get(parts, F.lit(0)), F.when(full, given),
                        _alike(F.concat(surname, longer), _seed(key, surname, retry), CLASSES))
 
@@ -143,8 +143,10 @@ def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
         lost = spark.read.parquet(path)
         if lost.isEmpty():
             return tried.where("attempt > 0")
-        tried = (tried.join(lost, "entity", "left")
-                 .select("entity", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")))
+        path = scratch_dir(spark, "surrogate-attempts")
+        (tried.join(lost, "entity", "left")
+         .select("entity", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")).write.parquet(path))
+        tried = spark.read.parquet(path)
     raise ValueError("the corpus has more entities of one format than that format has values")
 
 
