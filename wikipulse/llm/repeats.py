@@ -30,6 +30,8 @@ from wikipulse.llm.buffers import text_blocks
 
 #: Text bytes per task in each step.
 ANCHOR_BYTES, DOCUMENT_BYTES, STRETCH_BYTES = 32 << 20, 16 << 20, 4 << 20
+#: Stretches of a task are located in so many blocks, dealt by anchor, which fit the processor's cache.
+BLOCKS = 16
 _LOW = np.uint64((1 << 20) - 1)
 PACKED = "part int, packed binary"
 NULL_ID = -(1 << 63)
@@ -145,7 +147,7 @@ def repeated_windows(documents: DataFrame, split: Callable[[np.ndarray, np.ndarr
         key = t.column("key").to_numpy()[keep]
         return deal(np.mod(key, text_parts).astype(np.int32), {
             "key": key, "start": t.column("start").to_numpy()[keep], "count": t.column("count").to_numpy()[keep],
-            "to": (anchor[keep] % stretch_parts).astype(np.int32)})
+            "to": anchor[keep] % (stretch_parts * BLOCKS)})
 
     def by_text(found: pa.Table, rows: pa.Table) -> Iterator[tuple[int, bytes, int, pa.Table | None]]:
         """Each distinct text once, with what was found for it."""
@@ -179,10 +181,10 @@ def repeated_windows(documents: DataFrame, split: Callable[[np.ndarray, np.ndarr
         if not seen:
             return pa.table({"part": pa.array([], pa.int32()), "packed": pa.array([], pa.binary())})
         columns = {name: np.concatenate(values) for name, values in out.items() if name != "text"}
-        return deal(columns.pop("to"), columns | {"text": pa.array(out["text"], pa.large_binary())})
+        part, block = np.divmod(columns.pop("to"), BLOCKS)
+        return deal(part, columns | {"block": block.astype(np.uint8), "text": pa.array(out["text"], pa.large_binary())})
 
-    def located(table: pa.Table) -> pa.Table:
-        t = unpack(table.column("packed"))
+    def located_runs(t: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, text = t.column("doc_id").to_numpy(), t.column("text").combine_chunks()
         # Equal stretches count once, under their smallest document.
         codes = text.dictionary_encode()
@@ -200,10 +202,15 @@ def repeated_windows(documents: DataFrame, split: Callable[[np.ndarray, np.ndarr
         hit = origin[first[code][row] + unit] < ids[row]
         row, unit = row[hit], unit[hit]
         begins = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(unit, prepend=-1) != 1))
-        key = t.column("key").to_numpy()[row[begins]]
-        return deal(np.mod(key, text_parts).astype(np.int32), {
-            "key": key, "start": t.column("start").to_numpy()[row[begins]] + unit[begins],
-            "count": np.diff(np.append(begins, len(row)))})
+        return (t.column("key").to_numpy()[row[begins]], t.column("start").to_numpy()[row[begins]] + unit[begins],
+                np.diff(np.append(begins, len(row))))
+
+    def located(table: pa.Table) -> pa.Table:
+        t = unpack(table.column("packed"))
+        block = t.column("block").to_numpy()
+        runs = [located_runs(t.take(pa.array(np.flatnonzero(block == k)))) for k in np.unique(block)]
+        key, start, count = (np.concatenate(x) for x in zip(*runs))
+        return deal(np.mod(key, text_parts).astype(np.int32), {"key": key, "start": start, "count": count})
 
     def finished(found: pa.Table, rows: pa.Table) -> pa.Table:
         nothing = np.zeros(0, np.int64)

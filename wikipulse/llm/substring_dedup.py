@@ -22,6 +22,7 @@ from wikipulse.sources.tables import read_table
 GRAM = 16
 NOWHERE = np.iinfo(np.int64).max
 END = 255  # no UTF-8 text has this byte
+GONE = np.uint16(0xFFFF)  # sorts last: the string begins here
 
 
 def byte_units(data: np.ndarray, offsets: np.ndarray) -> Units:
@@ -42,45 +43,67 @@ def mix_once(x: np.ndarray) -> np.ndarray:
 def suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
     """Suffix array of strings that each end with ``END``; ``left`` bytes follow within the string.
 
-    Equal suffixes are in the order of their strings.
+    Equal suffixes are in the order of their strings.  Sorts by eight bytes,
+    then doubles the length, for suffixes that are still tied.
     """
-    n, span = len(text), 1
-    rank, order = text.astype(np.int64), None
+    n, span = len(text), 8
+    padded, key = np.append(text, np.zeros(span, np.uint8)), np.zeros(n, np.uint64)
+    for k in range(span):
+        key = key << np.uint64(8) | np.where(left >= k, padded[k:k + n], 0).astype(np.uint64)
+    order = np.argsort(key)
+    slots, members, key = np.arange(n), order, key[order]
+    rank = np.empty(n, np.int64)
     longest = int(left.max(initial=0)) + 1
     while True:
-        after = np.zeros(n, np.int64)
-        inside = np.flatnonzero(left >= span)
-        after[inside] = rank[inside + span] + 1
-        key = rank * (n + 257) + after
-        order = np.argsort(key, kind="stable")
-        span *= 2
-        if span >= longest:
+        # A rank is the first slot of those that share it, so settled suffixes keep theirs.
+        fresh = np.diff(key, prepend=~key[:1]) != 0
+        rank[members] = slots[np.maximum.accumulate(np.where(fresh, np.arange(len(slots)), 0))]
+        tied = ~fresh
+        tied[:-1] |= ~fresh[1:]
+        slots, members = slots[tied], members[tied]
+        if span >= longest or not len(slots):
+            order[slots] = np.sort(rank[members] << 32 | members) & 0xFFFFFFFF
             return order
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0)
+        after = np.zeros(len(members), np.int64)
+        inside = left[members] >= span
+        after[inside] = rank[members[inside] + span] + 1
+        key = rank[members] << 32 | after
+        by_key = np.argsort(key)
+        members, key = members[by_key], key[by_key]
+        order[slots] = members
+        span *= 2
 
 
 def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(shard, group)`` in merged suffix order, refined for ``depth`` rounds.
+    """``(suffix, group)``: the suffixes that share their first ``depth`` bytes with another.
 
-    ``shard`` is the interleave: whose next suffix comes.  Suffixes in one group
-    share their first ``depth`` bytes.
+    They come in merged order.  ``suffix`` counts through the suffixes of the
+    first transform, then of the next; those in one ``group`` share the bytes.
+    A suffix that is alone stays alone when bytes are put before it, so each
+    round only carries on with intervals that still repeat.
     """
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
-    group = np.zeros(len(shard), np.int32)
-    ends = np.concatenate([np.full(np.count_nonzero(t == END), k, np.uint8) for k, t in enumerate(transforms)])
-    before = np.empty(len(shard), np.uint8)
-    body = len(shard) - len(ends)
-    for _ in range(depth):
-        for k, transform in enumerate(transforms):
-            before[shard == k] = transform
-        order = np.argsort(before, kind="stable")[:body]  # END sorts last; those suffixes keep their order
-        byte, old = before[order], group[order]
-        fresh = np.ones(len(shard), bool)
-        fresh[1:body] = (byte[1:] != byte[:-1]) | (old[1:] != old[:-1])
-        shard = np.concatenate([shard[order], ends])
-        group = np.cumsum(fresh, dtype=np.int32)
-    return shard, group
+    before, extended, at = np.concatenate(transforms), [], 0
+    for transform in transforms:
+        # The suffix that begins one byte earlier, by its place in its own shard.
+        longer = np.empty(len(transform), np.int32)
+        longer[np.argsort(transform, kind="stable")] = np.arange(at, at + len(transform), dtype=np.int32)
+        extended.append(longer)
+        at += len(transform)
+    extended, before = np.concatenate(extended), before.astype(np.uint16)
+    # Two rounds at once: the pair of bytes before a suffix sorts it by both.
+    pairs = np.where((before == END) | (before[extended] == END), GONE, before[extended] << 8 | before)
+    single = np.where(before == END, GONE, before)
+    suffix, group = np.arange(at, dtype=np.int32), np.zeros(at, np.int32)
+    for bytes_before, longer in [(single, extended)] * (depth % 2) + [(pairs, extended[extended])] * (depth // 2):
+        key = bytes_before[suffix]
+        order = np.argsort(key, kind="stable")[:np.count_nonzero(key != GONE)]
+        key, old = key[order], group[order]
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = (key[1:] != key[:-1]) | (old[1:] != old[:-1])
+        shared = ~fresh
+        shared[:-1] |= ~fresh[1:]
+        suffix, group = longer[suffix[order[shared]]], np.cumsum(fresh, dtype=np.int32)[shared]
+    return suffix, group
 
 
 def window_origins(data: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,14 +119,13 @@ def window_origins(data: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, w
             order = suffix_order(text[a:b], left[a:b])
             transforms.append(text[a:b][order - 1])  # the byte before each suffix; END before a string's first
             places.append(order + a)
-    shard, group = merge_transforms(transforms, window)
-    place = np.empty(len(text), np.int64)
-    for k, own in enumerate(places):
-        place[shard == k] = own
-    smallest = np.minimum.reduceat(owner[place], np.flatnonzero(np.diff(group, prepend=0)))
-    origin = np.empty(len(text), np.int64)
-    origin[place] = smallest[group - 1]
-    origin[left < window] = NOWHERE
+    origin = np.where(left >= window, owner, NOWHERE)
+    suffix, group = merge_transforms(transforms, window)
+    if len(suffix):
+        place = np.concatenate(places)[suffix]
+        begins = np.flatnonzero(np.diff(group, prepend=-1))
+        smallest = np.minimum.reduceat(owner[place], begins)
+        origin[place] = np.repeat(smallest, np.diff(np.append(begins, len(place))))
     return offsets, origin[text != END]
 
 
