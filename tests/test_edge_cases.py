@@ -36,6 +36,14 @@ def test_ties_break_by_title_or_first_arrival(spark):
     assert first[0].first_seen == t0
 
 
+def test_quality_check_lists_the_stored_columns(spark, tmp_path):
+    facts = spark.createDataFrame([("en", "x", 1, dt.date(2024, 3, 1))], FACT_SCHEMA)
+    path = f"{tmp_path}/facts"
+    facts.withColumn("extra", F.lit(1)).write.partitionBy("view_date").parquet(path)
+    listed = [r.column_name for r in run_quality_check(spark, path).schema.collect()]
+    assert listed == ["project", "page_title", "view_counts", "extra", "view_date"]
+
+
 def test_top_projects_puts_null_last_on_ties(spark):
     facts = spark.createDataFrame([(None, "x", 1, None), ("b", "x", 1, None), ("a", "x", 1, None)],
                                   "project string, page_title string, view_counts bigint, view_date date")

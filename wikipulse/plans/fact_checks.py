@@ -36,15 +36,18 @@ class QualityReport:
 def run_quality_check(spark: SparkSession, fact_path: str, day: date | None = None, n: int = 10) -> QualityReport:
     """Schema, sample, top projects and null audit over one date or all dates.
 
+    The schema is the stored one, so columns that should not be there show up.
     With ``day`` the scan is pruned to that date's partition.  A missing or
     empty table yields empty results and zero null counts.
     """
     facts = read_fact_table(spark, fact_path, day)
     if facts.isEmpty():
         log.warning("no fact rows for %s", day or "any date")
-    report = QualityReport(of.fact_schema(spark, facts), of.fact_sample(facts), of.top_projects(facts, n),
-                           of.null_audit(facts))
-    return report
+        stored = facts
+    else:
+        stored = spark.read.parquet(fact_path)
+    return QualityReport(of.fact_schema(spark, stored), of.fact_sample(facts), of.top_projects(facts, n),
+                         of.null_audit(facts))
 
 
 def fact_quality_check(spark: SparkSession, tables_dir: str, day: date | None = None) -> DataFrame:

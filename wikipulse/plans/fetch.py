@@ -31,7 +31,7 @@ FETCH_RESULT_SCHEMA = "path string, url string, status string, bytes bigint, err
 CHUNK_BYTES = 1 << 20
 
 
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
+def filesystem_of(path: str) -> tuple[pafs.FileSystem, str]:
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     if path.startswith("file:"):
@@ -43,7 +43,7 @@ def fetch_one(url: str, path: str, timeout: float) -> tuple[str, int, str | None
     """Download ``url`` to ``path`` atomically; returns (status, bytes, error)."""
     tmp = fs = None
     try:
-        fs, target = _filesystem(path)
+        fs, target = filesystem_of(path)
         if fs.get_file_info(target).type != pafs.FileType.NotFound:
             return "skipped", 0, None
         fs.create_dir(target.rsplit("/", 1)[0], recursive=True)

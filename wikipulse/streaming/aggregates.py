@@ -123,7 +123,7 @@ def first_arrivals(records: DataFrame) -> DataFrame:
     return e.groupBy(key.alias("dedup_key")).agg(first.alias("f")).select(
         "dedup_key", F.col("f.kafka_partition").alias("kafka_partition"),
         F.col("f.kafka_offset").alias("kafka_offset"), F.col("f.event_id").alias("event_id"),
-        fe.log_line(F.col("f.value")).alias("line"))
+        F.col("f.value").alias("line"))
 
 
 def run_edit_dedup(spark: SparkSession, records: DataFrame, out_dir: str, checkpoint: str,
@@ -234,6 +234,6 @@ WITH {_EDITS_SQL_CTE}, ranked AS (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY kafka_ts, kafka_partition, kafka_offset) AS n
   FROM edit_events
 )
-SELECT kafka_partition, kafka_offset, event_id, replace(value, chr(10), ' ') AS line
+SELECT kafka_partition, kafka_offset, event_id, value AS line
 FROM ranked WHERE event_id IS NULL OR n = 1
 """
