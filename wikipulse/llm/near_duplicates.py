@@ -161,10 +161,11 @@ def confirm(pairs: DataFrame, carriers: DataFrame, documents: DataFrame, size: i
 def pairs_across(open_nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes with different ``root`` that can share ``percent`` of their union.
 
-    Such sets have a common shingle among the rarest of each, so many that the
-    rest is too small for the wanted overlap.  Texts that differ too much are
-    told apart by their rare shingles and never meet.  ``open_nodes`` has
-    ``node``, ``root`` and ``outside``; one of each pair is outside.
+    All sets are in one order, rarest shingles first.  Two sets only meet at a
+    common shingle from which on each has enough shingles left for the wanted
+    overlap, which holds for the first that they share.  Texts that differ too
+    much are told apart by their rare shingles and never meet.  ``open_nodes``
+    has ``node``, ``root`` and ``outside``; one of each pair is outside.
     """
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,10 +180,11 @@ def pairs_across(open_nodes: DataFrame, sets: DataFrame, percent: int) -> DataFr
     rank = F.row_number().over(Window.partitionBy("node").orderBy("frequency", "shingle"))
     rarest = (rows.join(frequency, "shingle").withColumn("rank", rank)
               .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).where("frequency > 1"))
-    rarest = store(rarest.join(open_nodes, "node").select("shingle", "node", "n", "root", "outside"), "rarest")
-    a = rarest.where("outside").select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    b = rarest.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"), "outside")
-    fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    rarest = store(rarest.join(open_nodes, "node")
+                   .select("shingle", "node", "n", (F.col("n") - F.col("rank") + 1).alias("left"), "root", "outside"), "rarest")
+    side = lambda name: [F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("n", "left", "root")]]
+    a, b = rarest.where("outside").select("shingle", *side("a")), rarest.select("shingle", *side("b"), "outside")
+    fits = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))
     return a.join(b, "shingle").where(fits & F.expr("root_a <> root_b AND (NOT outside OR a < b)")).select("a", "b").distinct()
 
 
