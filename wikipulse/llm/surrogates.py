@@ -33,6 +33,16 @@ GIVEN_NAMES = {
 CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
            "аеиоу", "бвгдзклмнпрст", "АЕИОУ", "БВГДЗКЛМНПРСТ"]
 HEX_CLASSES = ["0123456789", "abcdef"]
+# Passwords also change their symbols; marks that may end a sentence stay.
+PASSWORD_CLASSES = [*CLASSES, "#$%&*+-/=@^_|~"]
+# What replaces letters and digits outside the classes, by the first pattern that matches.
+OTHER_CHARACTERS = {r"\p{N}": "0123456789",
+                    r"[\p{IsCyrillic}&&\p{Lu}]": "БВГДЗКЛМНПРСТ", r"[\p{IsCyrillic}&&\p{L}]": "абвгдеиклмнопрсту",
+                    r"[\p{IsGreek}&&\p{Lu}]": "ΒΓΔΚΛΜΝΠΡΣΤ", r"[\p{IsGreek}&&\p{L}]": "αβγδεικλμνοπρστυ",
+                    r"\p{Lu}": "BCDFGHJKLMNPQRSTVWXYZ", r"\p{L}": "abcdefghijklmnopqrstuvwxyz"}
+HEX_DIGITS = "0123456789abcdef"
+# Letters that stand for hex digits where a surrogate grows.
+LATIN_DIGITS, CYRILLIC_DIGITS, DECIMAL_DIGITS = "bcdfghklmnprstvz", "абвгдеиклмнопрст", "0123456789012345"
 
 _NAME = r"\p{Lu}[\p{L}'-]+"
 _TITLE = "(?:" + "|".join(FEMALE_TITLES + MALE_TITLES) + ")"
@@ -51,10 +61,11 @@ ENTITIES = {
 PATTERN = r"(?<![\p{L}\d])(?:" + "|".join(ENTITIES.values()) + ")"
 #: Most texts have none of these and are passed on after one quick look.
 QUICK_LOOK = rf"[@\d]|{_TITLE}\.? \p{{Lu}}|(?:password|passwd|pwd|secret)[=:]"
-MAX_ATTEMPTS = 40
-#: So many tries keep the length; short names and addresses then grow, because
-#: a format with few values can be used up.
+#: So many tries keep the length.  Surrogates then grow by 2, 4, 8 ... digits of
+#: a keyed hash of the entity, because a format with few values can be used up.
 SAME_LENGTH_ATTEMPTS = 3
+#: This try adds all 64 digits of the hash, so nothing else can equal it.
+LAST_ATTEMPT = SAME_LENGTH_ATTEMPTS + 5
 
 
 def _random(seed: Column, i: Column) -> Column:
@@ -65,8 +76,9 @@ def _random(seed: Column, i: Column) -> Column:
 def _alike(text: Column, seed: Column, classes: list[str]) -> Column:
     """``text`` with every character replaced by a random one of its class."""
     def swap(c: Column, i: Column) -> Column:
-        return F.coalesce(*[F.when(F.instr(F.lit(s), c) > 0, F.substr(F.lit(s), _random(seed, i) % len(s) + 1, F.lit(1)))
-                            for s in classes], c)
+        draw = lambda s: F.substr(F.lit(s), _random(seed, i) % len(s) + 1, F.lit(1))
+        return F.coalesce(*[F.when(F.instr(F.lit(s), c) > 0, draw(s)) for s in classes],
+                          *[F.when(c.rlike(p), draw(s)) for p, s in OTHER_CHARACTERS.items()], c)
     return F.when(text == "", "").otherwise(F.array_join(F.transform(F.split(text, ""), swap), ""))
 
 
@@ -74,11 +86,17 @@ def _seed(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("\u0001", F.lit(key), *parts), 256)
 
 
+def _growth(entity: Column, key: str, attempt: Column) -> Column:
+    """The hex digits by which the surrogate of a late ``attempt`` is longer; empty for early ones."""
+    n = F.when(attempt < SAME_LENGTH_ATTEMPTS, 0).otherwise(F.pow(F.lit(2), attempt - SAME_LENGTH_ATTEMPTS + 1))
+    return F.substr(_seed(key, entity, F.lit("longer")), F.lit(1), n.cast("int"))
+
+
 def _name(entity: Column, key: str, attempt: Column) -> Column:
     """Title kept; given name of the same gender and script; surname alike.
 
-    The surname depends on the surname alone, so that a person's short and
-    full forms stay together.
+    In full names the surname depends on the surname alone and the given name
+    grows, so that a person's short and full forms stay together.
     """
     parts = F.split(entity, " ")
     surname, title = F.get(parts, F.size(parts) - 1), F.regexp_replace(F.get(parts, F.lit(0)), r"\.$", "")
@@ -87,31 +105,34 @@ def _name(entity: Column, key: str, attempt: Column) -> Column:
     number = _random(_seed(key, entity, attempt.cast("string")), F.lit(0))
     given = F.coalesce(*[F.when((script == s) & (gender == g), F.get(F.array(*map(F.lit, names)), number % len(names)))
                          for (s, g), names in GIVEN_NAMES.items()])
-    full = F.size(parts) > 2
-    retry = F.when(full & (attempt < len(GIVEN_NAMES["latin", "male"])), 0).otherwise(attempt).cast("string")
-    retries = F.when(full, F.greatest(attempt - len(GIVEN_NAMES["latin", "male"]), F.lit(0))).otherwise(attempt)
-    longer = F.repeat(F.lower(surname), F.floor(retries / SAME_LENGTH_ATTEMPTS).cast("int"))
-    return F.concat_ws(" ", F.get(parts, F.lit(0)), F.when(full, given),
-                       _alike(F.concat(surname, longer), _seed(key, surname, retry), CLASSES))
+    full, digits = F.size(parts) > 2, _growth(entity, key, attempt)
+    longer = F.when(script == "cyrillic", F.translate(digits, HEX_DIGITS, CYRILLIC_DIGITS)).otherwise(
+        F.translate(digits, HEX_DIGITS, LATIN_DIGITS))
+    family = _alike(surname, _seed(key, surname, F.when(full, 0).otherwise(attempt).cast("string")), CLASSES)
+    return F.concat_ws(" ", F.get(parts, F.lit(0)), F.when(full, F.concat(given, longer)),
+                       F.when(full, family).otherwise(F.concat(family, longer)))
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The replacement of one entity; another ``attempt`` gives another one."""
     seed = _seed(key, entity, attempt.cast("string"))
     is_a = lambda kind: entity.rlike(f"^(?:{ENTITIES[kind]})$")
-    keep = lambda pattern: F.concat(F.regexp_extract(entity, pattern, 1),
-                                    _alike(F.regexp_extract(entity, pattern, 2), seed, CLASSES),
-                                    F.regexp_extract(entity, pattern, 3))
+    keep = lambda pattern, classes=CLASSES: F.concat(
+        F.regexp_extract(entity, pattern, 1), _alike(F.regexp_extract(entity, pattern, 2), seed, classes),
+        F.regexp_extract(entity, pattern, 3))
     octets = F.array_join(F.transform(F.split(entity, r"\."), lambda _, i: (_random(seed, i) % 254 + 1).cast("string")), ".")
-    longer = F.repeat(F.lit("a"), F.floor(attempt / SAME_LENGTH_ATTEMPTS).cast("int"))
-    return (F.when(is_a("email"), F.concat(_alike(longer, seed, CLASSES), keep(r"^()(.*)(\.\p{L}+)$")))
-            .when(is_a("ip"), octets)
-            .when(is_a("phone"), keep(r"^(\+\d{1,3}(?=[ .(-])|)(.*)()$"))
-            .when(is_a("access_key"), keep(r"^(.{4})(.*)()$"))
-            .when(is_a("hex_secret"), _alike(entity, seed, HEX_CLASSES))
-            .when(is_a("password"), keep(r"^(\w+[=:])(.*)()$"))
+    digits = _growth(entity, key, attempt)
+    letters = F.translate(digits, HEX_DIGITS, LATIN_DIGITS)
+    # Numbers of fixed length have many values and grow only at the last.
+    number = F.when(attempt >= LAST_ATTEMPT, F.translate(digits, HEX_DIGITS, DECIMAL_DIGITS)).otherwise("")
+    return (F.when(is_a("email"), F.concat(letters, keep(r"^()(.*)(\.\p{L}+)$")))
+            .when(is_a("ip"), F.concat(octets, number))
+            .when(is_a("phone"), F.concat(keep(r"^(\+\d{1,3}(?=[ .(-])|)(.*)()$"), number))
+            .when(is_a("access_key"), F.concat(keep(r"^(.{4})(.*)()$"), F.upper(letters)))
+            .when(is_a("hex_secret"), F.concat(_alike(entity, seed, HEX_CLASSES), digits))
+            .when(is_a("password"), F.concat(keep(r"(?s)^(\w+[=:])(.*)()$", PASSWORD_CLASSES), letters))
             .when(is_a("name"), _name(entity, key, attempt))
-            .otherwise(_alike(entity, seed, CLASSES)))
+            .otherwise(F.concat(_alike(entity, seed, CLASSES), number)))
 
 
 def find_entities(text: Column) -> Column:
@@ -125,13 +146,15 @@ def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
 
     ``entities`` holds each distinct entity once.  Of several entities with one
     surrogate the smallest keeps it; the others, and those whose surrogate is a
-    real entity, try again until all differ.
+    real entity, try again until all differ.  Who still has none after
+    ``LAST_ATTEMPT`` tries gets the form that is unique by construction.
     """
     spark = entities.sparkSession
     real = entities.select(F.col("entity").alias("candidate"), F.lit(None).cast("string").alias("entity"))
     tried = entities.withColumn("attempt", F.lit(0))
-    for _ in range(MAX_ATTEMPTS):
-        drawn = tried.withColumn("candidate", surrogate(F.col("entity"), key, F.col("attempt")))
+    candidate = surrogate(F.col("entity"), key, F.col("attempt"))
+    for tries in range(1, LAST_ATTEMPT + 1):
+        drawn = tried.withColumn("candidate", candidate)
         # One row for each surrogate: who may keep it, if anyone.
         owners = (drawn.select("candidate", "entity").unionByName(real).groupBy("candidate")
                   .agg(F.min("entity").alias("owner"), F.count("entity").alias("n"), F.count(F.lit(1)).alias("all_n"))
@@ -145,9 +168,11 @@ def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
             return tried.where("attempt > 0")
         path = scratch_dir(spark, "surrogate-attempts")
         (tried.join(lost, "entity", "left")
-         .select("entity", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")).write.parquet(path))
+         .select("entity", F.when(F.col("again").isNull(), F.col("attempt"))
+                 .otherwise(F.lit(LAST_ATTEMPT) if tries == LAST_ATTEMPT else F.col("attempt") + 1).alias("attempt"))
+         .write.parquet(path))
         tried = spark.read.parquet(path)
-    raise ValueError("the corpus has more entities of one format than that format has values")
+    return tried.where("attempt > 0")
 
 
 def replace_entities(documents: DataFrame, key: str) -> DataFrame:
