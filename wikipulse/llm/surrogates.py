@@ -44,6 +44,11 @@ HEX_DIGITS = "0123456789abcdef"
 # Letters that stand for hex digits where a surrogate grows.
 LATIN_DIGITS, CYRILLIC_DIGITS, DECIMAL_DIGITS = "bcdfghklmnprstvz", "абвгдеиклмнопрст", "0123456789012345"
 
+# What may stand between two digits of an international number, and such numbers: French and
+# Spanish ones have nine digits after the country code, Russian ones ten, others 8 to 15 in all.
+_GAP = r"[ \u00A0\u202F.()/-]{0,3}"
+_INTERNATIONAL = (rf"\+(?:33(?:{_GAP}\(0\))?(?:{_GAP}\d){{9}}|34(?:{_GAP}\d){{9}}|7(?:{_GAP}\d){{10}}"
+                  rf"|\d(?:{_GAP}\d){{7,14}})(?!\d)")
 _NAME = r"\p{Lu}[\p{L}'-]+"
 _TITLE = "(?:" + "|".join(FEMALE_TITLES + MALE_TITLES) + ")"
 #: Entity types and their patterns, tried in this order where a word begins.
@@ -52,7 +57,7 @@ ENTITIES = {
     "ip": r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "card": r"\d{4}(?:[ -]?\d{4}){3}(?!\d)",
     "id_number": r"\d{3}-\d{2}-\d{4}(?!\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    "phone": rf"(?:(?:\+\d{{1,3}}[ .-]?)?\(?\d{{3}}\)?[ .-]\d{{3}}[ .-]\d{{4}}(?!\d)|{_INTERNATIONAL})",
     "access_key": r"(?:AKIA|ASIA)[0-9A-Z]{12,}",
     "hex_secret": r"(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{16,}(?![\p{L}\d])",
     "password": r"(?:password|passwd|pwd|secret)[=:][^\s\"']{4,}",
@@ -60,7 +65,7 @@ ENTITIES = {
 }
 PATTERN = r"(?<![\p{L}\d])(?:" + "|".join(ENTITIES.values()) + ")"
 #: Most texts have none of these and are passed on after one quick look.
-QUICK_LOOK = rf"[@\d]|{_TITLE}\.? \p{{Lu}}|(?:password|passwd|pwd|secret)[=:]"
+QUICK_LOOK = rf"[@\d]|{_TITLE}\.? \p{{Lu}}|(?:password|passwd|pwd|secret)[=:]|AKIA|ASIA"
 #: So many tries keep the length.  Surrogates then grow by 2, 4, 8 ... digits of
 #: a keyed hash of the entity, because a format with few values can be used up.
 SAME_LENGTH_ATTEMPTS = 3
@@ -127,7 +132,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     number = F.when(attempt >= LAST_ATTEMPT, F.translate(digits, HEX_DIGITS, DECIMAL_DIGITS)).otherwise("")
     return (F.when(is_a("email"), F.concat(letters, keep(r"^()(.*)(\.\p{L}+)$")))
             .when(is_a("ip"), F.concat(octets, number))
-            .when(is_a("phone"), F.concat(keep(r"^(\+\d{1,3}(?=[ .(-])|)(.*)()$"), number))
+            .when(is_a("phone"), F.concat(keep(r"^(\+\d{1,3}(?=[   ./(-])|)(.*)()$"), number))
             .when(is_a("access_key"), F.concat(keep(r"^(.{4})(.*)()$"), F.upper(letters)))
             .when(is_a("hex_secret"), F.concat(_alike(entity, seed, HEX_CLASSES), digits))
             .when(is_a("password"), F.concat(keep(r"(?s)^(\w+[=:])(.*)()$", PASSWORD_CLASSES), letters))
