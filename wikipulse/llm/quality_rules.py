@@ -9,19 +9,23 @@ kept when its score reaches a fixed threshold and the basic rules hold.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.llm.text import WORD, with_once, words
+from wikipulse.session import scratch_dir
 from wikipulse.sources.tables import read_table
 
-BUCKETS = 10_000
+MIN_BUCKETS = 10_000
+#: Distinct n-grams that share a bucket on average.  With more, junk hides among
+#: ordinary words; with fewer, good documents suffer for n-grams that no trusted one has.
+NGRAMS_PER_BUCKET = 32
+#: One n-gram hash of so many is counted to estimate how many there are.
+COUNTED_SHARE = 64
 #: Mean log ratio below which a document is rejected.
 MIN_SCORE = -0.1
-#: Upper bound on the trusted documents that define the target distribution.
-MAX_TRUSTED = 50_000
+#: Up to so many rows, trusted ids and bucket ratios are broadcast; more are shuffled.
+MAX_BROADCAST_ROWS = 8_000_000
 SYMBOLS = "#*$%&|<>"
 
 
@@ -30,10 +34,34 @@ def word_hashes(w: Column) -> Column:
     return F.transform(w, lambda x: F.xxhash64(x))
 
 
-def _buckets(h: Column, i: Column) -> list[Column]:
-    """The buckets of the one-word and the two-word n-gram that begin at word ``i``."""
-    return [F.pmod(F.get(h, i), F.lit(BUCKETS)).cast("int"),
-            F.pmod(F.xxhash64(F.get(h, i), F.get(h, i + 1)), F.lit(BUCKETS)).cast("int")]
+def _broadcast(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
+
+
+def _pair(h: Column, i: Column) -> Column:
+    """The hash of the two-word n-gram that begins at word ``i``."""
+    return F.xxhash64(F.get(h, i), F.get(h, i + 1))
+
+
+def bucket_count(documents: DataFrame) -> int:
+    """The number of buckets for the one-word and two-word n-grams of ``documents``."""
+    df = with_once(documents.select("text"), "h", word_hashes(words(F.col("text"))))
+    grams = F.concat("h", F.transform("h", lambda _, i: _pair(F.col("h"), i)))
+    counted = df.select(F.explode(F.filter(grams, lambda x: F.pmod(x, F.lit(COUNTED_SHARE)) == 0)).alias("gram"))
+    return max(MIN_BUCKETS, counted.agg(F.approx_count_distinct("gram")).first()[0] * COUNTED_SHARE // NGRAMS_PER_BUCKET)
+
+
+def _in_buckets(df: DataFrame, buckets: int) -> DataFrame:
+    """``df`` without ``text`` and with one row and its ``bucket`` for each n-gram of the text."""
+    kept = [c for c in df.columns if c != "text"]
+    df = with_once(df, "h", word_hashes(words(F.col("text"))))
+    df = df.select(*kept, "h", F.posexplode("h").alias("i", "word"))
+    hashes = F.array(F.col("word"), _pair(F.col("h"), F.col("i")))
+    return df.select(*kept, F.explode(hashes).alias("gram")).select(*kept, F.pmod("gram", F.lit(buckets)).alias("bucket"))
+
+
+def text_key(text: Column) -> Column:
+    return F.xxhash64(text, F.length(text))
 
 
 def text_statistics(documents: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
@@ -43,7 +71,7 @@ def text_statistics(documents: DataFrame, more: dict[str, Column] | None = None)
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words inside three-word windows that occur at least twice.
 
-    ``more`` adds columns computed from the array ``h`` of word hashes in the same pass.
+    ``more`` adds columns computed from ``text`` in the same pass.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     df = with_once(documents.select("doc_id", text.alias("text")), "w", words(F.col("text")))
@@ -74,25 +102,22 @@ def text_statistics(documents: DataFrame, more: dict[str, Column] | None = None)
                      covered.alias("n_repeat_words"), *more)
 
 
-def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> list[int]:
-    """For each bucket ``log(p_trusted / p_corpus)`` in thousandths, add-one smoothed.
+def log_ratios(documents: DataFrame, trusted_ids: DataFrame, buckets: int) -> DataFrame:
+    """``(bucket, ratio)``: ``log(p_trusted / p_corpus)`` in thousandths, add-one smoothed.
 
-    The corpus side counts every document.  ``trusted_ids`` (``doc_id``) must be
-    bounded, because it is broadcast.  What comes back to the driver is
-    ``BUCKETS`` pairs of counts, whatever the size of the corpus.
+    The corpus side counts every document, the other those in ``trusted_ids`` (``doc_id``).
     """
-    trusted = F.broadcast(trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(1)))
-    df = documents.select("doc_id", "text").join(trusted, "doc_id", "left")
-    df = with_once(df.select("trusted", "text"), "h", word_hashes(words(F.col("text"))))
-    df = df.select("trusted", "h", F.posexplode("h").alias("i", "word"))
-    counts = (df.select("trusted", F.explode(F.array(*_buckets(F.col("h"), F.col("i")))).alias("bucket"))
-              .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("t")))
-    corpus, target = [1] * BUCKETS, [1] * BUCKETS
-    for bucket, n, t in counts.collect():
-        corpus[bucket] += n
-        target[bucket] += t
-    shift = math.log(sum(corpus) / sum(target))
-    return [round(1000 * (math.log(t / n) + shift)) for n, t in zip(corpus, target)]
+    spark = documents.sparkSession
+    ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(1))
+    df = documents.select("doc_id", "text").join(_broadcast(ids, ids.count()), "doc_id", "left").select("trusted", "text")
+    path = scratch_dir(spark, "ngram-counts")
+    (_in_buckets(df, buckets).groupBy("bucket")
+     .agg((F.count(F.lit(1)) + 1).alias("n"), (F.count("trusted") + 1).alias("t")).write.parquet(path))
+    counts = spark.read.parquet(path)
+    filled, n, t = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("t"), F.lit(0))).first()
+    empty = buckets - filled
+    ratio = F.log(F.col("t") / F.col("n") * F.lit((n + empty) / (t + empty)))
+    return counts.select("bucket", F.round(1000 * ratio).cast("int").alias("ratio"))
 
 
 def score_quality(documents: DataFrame, trusted_ids: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -103,24 +128,25 @@ def score_quality(documents: DataFrame, trusted_ids: DataFrame, min_score: float
     below ``min_score``.  A document without words has score 0 and fails.  With
     no trusted documents all ratios follow the corpus alone.
     """
-    ratios = F.split(F.lit(",".join(map(str, log_ratios(documents, trusted_ids)))), ",").cast("array<int>")
-    h = F.col("h")
-    each = F.transform(h, lambda _, i: sum(F.get(ratios, b) for b in _buckets(h, i)))
-    total = F.aggregate(each, F.lit(0).cast("bigint"), lambda a, x: a + x)
-    stats = text_statistics(documents, {"total": total})
+    buckets = bucket_count(documents)
+    ratios = _broadcast(log_ratios(documents, trusted_ids, buckets), buckets)
+    # Equal texts share a key and have equal means.
+    texts = documents.select(text_key(F.col("text")).alias("text_key"), "text").where("text IS NOT NULL")
+    means = (_in_buckets(texts, buckets).join(ratios, "bucket").groupBy("text_key")
+             .agg((F.sum("ratio") / (1000 * F.count(F.lit(1)))).alias("mean")))
+    stats = text_statistics(documents, {"text_key": text_key(F.col("text"))}).join(means, "text_key", "left")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    score = F.when(F.col("n_words") > 0, F.col("total") / (2000 * F.col("n_words"))).otherwise(0.0)
+    score = F.coalesce("mean", F.lit(0.0))
     return stats.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & (score >= min_score)).alias("kept"),
                         score.alias("score"))
 
 
-def rule_verdicts(spark: SparkSession, tables_dir: str, max_trusted: int = MAX_TRUSTED) -> DataFrame:
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality statistics and verdict of every stored document.
 
-    Documents labelled as good are the trusted ones; at most ``max_trusted`` of
-    them, chosen by a hash of their id, define the target distribution.
+    All documents labelled as good are trusted, so that their share stays the
+    same in a larger corpus.
     """
-    trusted = (read_table(spark, tables_dir, "labels").where("quality = 1 AND doc_id IS NOT NULL")
-               .select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted))
+    trusted = read_table(spark, tables_dir, "labels").where("quality = 1 AND doc_id IS NOT NULL")
     return score_quality(read_table(spark, tables_dir, "documents"), trusted)
