@@ -9,6 +9,7 @@ waiting pieces that fill the widened gap best, when that is tighter.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -36,7 +37,11 @@ WIDE_SPACE = re.compile(r"\s\s|^ | $")
 
 
 class WordEncoder:
-    """Byte-level BPE ids as little-endian 32-bit bytes, with a bounded cache of words."""
+    """Byte-level BPE ids as little-endian 32-bit bytes, with a bounded cache of words.
+
+    The tokenizer's JSON file beside ``ranks_file`` names its added tokens, which
+    have one id wherever they stand in a text.
+    """
 
     def __init__(self, ranks_file: str) -> None:
         import tiktoken
@@ -44,6 +49,10 @@ class WordEncoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
+        with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as file:
+            self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in json.load(file)["added_tokens"]}
+        longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
+        self.border = re.compile(f"({'|'.join(longest_first)})") if self.added else None
 
     def _learn(self, word: str) -> bytes:
         if len(self.known) >= MAX_CACHED_WORDS:
@@ -52,6 +61,11 @@ class WordEncoder:
         return ids
 
     def __call__(self, text: str) -> bytes:
+        if self.border and self.border.search(text):
+            return b"".join([self.added.get(part) or self._plain(part) for part in self.border.split(text)])
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         if WIDE_SPACE.search(text):
             pieces = WORD_BORDER.split(text)
         else:
