@@ -16,8 +16,10 @@ from wikipulse.llm.text import with_once
 from wikipulse.operators.sites import broadcast_if_small
 from wikipulse.sources.tables import read_table
 
-#: 1: the word must agree, 0: it may differ.
-MASKS = ("1110111", "11011011", "11100111")
+#: 1: the word must agree, 0: it may differ.  Wherever two of 13 words differ, one of these fits.
+MASKS = ("111111", "1101111", "1111101")
+#: Wherever one of 7 to 12 words differs, one of these fits.
+SHORT_ITEM_MASKS = (*MASKS, "1011111", "1110111", "1111011")
 WINDOW = 13
 MIN_EQUAL = 11
 #: Items with up to this many seed hashes in all are broadcast, larger benchmarks are shuffled.
@@ -29,14 +31,24 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def seeds(df: DataFrame, id_column: str, position: str) -> DataFrame:
-    """``(id_column, position, seed)`` for every mask at every word where it fits."""
+def masks_for(n_words: int) -> tuple[str, ...]:
+    """The masks that find an item of ``n_words``; up to six words must all agree."""
+    if n_words >= WINDOW:
+        return MASKS
+    return SHORT_ITEM_MASKS if n_words > 6 else ("1" * n_words,)
+
+
+def seeds(df: DataFrame, id_column: str, position: str, masks: dict[str, Column]) -> DataFrame:
+    """``(id_column, position, seed)`` for every mask at every word where it fits.
+
+    ``masks`` gives for each mask a condition on the array ``h`` of word hashes.
+    """
     df = with_once(df.select(id_column, "text"), "h", F.transform(plain_words(F.col("text")), lambda x: F.xxhash64(x)))
     df = df.select(id_column, "h", F.posexplode("h").alias(position, "word"))
     at, h = F.col(position), F.col("h")
-    hashes = [F.when(at + len(mask) <= F.size(h),
-                     F.xxhash64(F.lit(m), *[F.get(h, at + k) for k, on in enumerate(mask) if on == "1"]))
-              for m, mask in enumerate(MASKS)]
+    hashes = [F.when((at + len(mask) <= F.size(h)) & wanted,
+                     F.xxhash64(F.lit(mask), *[F.get(h, at + k) for k, on in enumerate(mask) if on == "1"]))
+              for mask, wanted in masks.items()]
     return df.select(id_column, position, F.explode(F.array(*hashes)).alias("seed")).where("seed IS NOT NULL")
 
 
@@ -45,14 +57,18 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document and item, with the most words that agree in one
     alignment.  Items with fewer than ``WINDOW`` words must agree in the same
-    share over their whole length; items shorter than the shortest mask are
-    never found.  Null texts and null ids match nothing; repeated rows of a
+    share over their whole length.  Null texts and null ids match nothing; repeated rows of a
     document or item give one row.
     """
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    item_seeds = broadcast_if_small(seeds(items, "item_id", "item_pos").distinct(), MAX_BROADCAST_SEEDS)
-    hits = (seeds(documents, "doc_id", "doc_pos").join(item_seeds, "seed")
+    # All items of WINDOW words or more have the same masks, so few lengths come back.
+    length = lambda w: F.least(F.size(w), F.lit(WINDOW))
+    lengths = [n for n, in items.select(length(plain_words(F.col("text")))).distinct().collect() if n] or [WINDOW]
+    of_items = {mask: length(F.col("h")).isin([n for n in lengths if mask in masks_for(n)])
+                for mask in sorted({mask for n in lengths for mask in masks_for(n)})}
+    item_seeds = broadcast_if_small(seeds(items, "item_id", "item_pos", of_items).distinct(), MAX_BROADCAST_SEEDS)
+    hits = (seeds(documents, "doc_id", "doc_pos", dict.fromkeys(of_items, F.lit(True))).join(item_seeds, "seed")
             .select("doc_id", "item_id", (F.col("doc_pos") - F.col("item_pos")).alias("shift"))
             .distinct())
     item_words = broadcast_if_small(items.select("item_id", plain_words(F.col("text")).alias("item")).distinct(),
