@@ -1,10 +1,12 @@
 """Rule-based quality filter: text statistics plus a hashed n-gram likelihood ratio.
 
-Two multinomials over hashed word n-grams are counted: one over trusted
-documents, one over the whole corpus.  A document's score is the mean over its
-n-grams of ``log(p_trusted / p_corpus)``.  Text made of what trusted documents
+Two multinomials over hashed one-word and two-word n-grams are counted: one over
+trusted documents, one over the whole corpus.  A document's score is the mean over
+its n-grams of ``log(p_trusted / p_corpus)``.  Text made of what trusted documents
 are made of scores near or above zero; junk scores far below.  A document is
 kept when its score reaches a fixed threshold and the basic rules hold.
+
+The text is read twice: once to count, once for the statistics and the score.
 """
 
 from __future__ import annotations
@@ -16,16 +18,17 @@ from wikipulse.llm.text import WORD, with_once, words
 from wikipulse.session import scratch_dir
 from wikipulse.sources.tables import read_table
 
-MIN_BUCKETS = 10_000
-#: Distinct n-grams that share a bucket on average.  With more, junk hides among
-#: ordinary words; with fewer, good documents suffer for n-grams that no trusted one has.
-NGRAMS_PER_BUCKET = 32
-#: One n-gram hash of so many is counted to estimate how many there are.
-COUNTED_SHARE = 64
+#: Buckets grow with the square root of the corpus: this many for one document, 100 times as many for 10,000.
+BUCKETS_FOR_ONE = 4096
+#: Buckets whose ratios are stored in one row, so that the table stays small when it is broadcast.
+BLOCK = 1024
+#: Occurrences that each bucket is given in both multinomials, so that rare n-grams say little.
+PRIOR = 4
 #: Mean log ratio below which a document is rejected.
-MIN_SCORE = -0.1
-#: Up to so many rows, trusted ids and bucket ratios are broadcast; more are shuffled.
-MAX_BROADCAST_ROWS = 8_000_000
+MIN_SCORE = -0.15
+#: Up to so many trusted ids and so many blocks of ratios are broadcast; more are shuffled.
+MAX_BROADCAST_IDS = 8_000_000
+MAX_BROADCAST_BLOCKS = 128_000
 SYMBOLS = "#*$%&|<>"
 
 
@@ -34,34 +37,14 @@ def word_hashes(w: Column) -> Column:
     return F.transform(w, lambda x: F.xxhash64(x))
 
 
-def _broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
-
-
-def _pair(h: Column, i: Column) -> Column:
-    """The hash of the two-word n-gram that begins at word ``i``."""
-    return F.xxhash64(F.get(h, i), F.get(h, i + 1))
-
-
 def bucket_count(documents: DataFrame) -> int:
-    """The number of buckets for the one-word and two-word n-grams of ``documents``."""
-    df = with_once(documents.select("text"), "h", word_hashes(words(F.col("text"))))
-    grams = F.concat("h", F.transform("h", lambda _, i: _pair(F.col("h"), i)))
-    counted = df.select(F.explode(F.filter(grams, lambda x: F.pmod(x, F.lit(COUNTED_SHARE)) == 0)).alias("gram"))
-    return max(MIN_BUCKETS, counted.agg(F.approx_count_distinct("gram")).first()[0] * COUNTED_SHARE // NGRAMS_PER_BUCKET)
+    """The number of buckets for the n-grams of ``documents``, a multiple of ``BLOCK``."""
+    return max(1, round(BUCKETS_FOR_ONE * documents.count() ** 0.5 / BLOCK)) * BLOCK
 
 
-def _in_buckets(df: DataFrame, buckets: int) -> DataFrame:
-    """``df`` without ``text`` and with one row and its ``bucket`` for each n-gram of the text."""
-    kept = [c for c in df.columns if c != "text"]
-    df = with_once(df, "h", word_hashes(words(F.col("text"))))
-    df = df.select(*kept, "h", F.posexplode("h").alias("i", "word"))
-    hashes = F.array(F.col("word"), _pair(F.col("h"), F.col("i")))
-    return df.select(*kept, F.explode(hashes).alias("gram")).select(*kept, F.pmod("gram", F.lit(buckets)).alias("bucket"))
-
-
-def text_key(text: Column) -> Column:
-    return F.xxhash64(text, F.length(text))
+def ngrams(h: Column) -> Column:
+    """Hashes of the one-word and the two-word n-grams of a text, from its word hashes."""
+    return F.concat(h, F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1))))
 
 
 def text_statistics(documents: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
@@ -103,21 +86,25 @@ def text_statistics(documents: DataFrame, more: dict[str, Column] | None = None)
 
 
 def log_ratios(documents: DataFrame, trusted_ids: DataFrame, buckets: int) -> DataFrame:
-    """``(bucket, ratio)``: ``log(p_trusted / p_corpus)`` in thousandths, add-one smoothed.
+    """``(block, ratios)``: ``log(p_trusted / p_corpus)`` in thousandths for each bucket of a block.
 
     The corpus side counts every document, the other those in ``trusted_ids`` (``doc_id``).
     """
     spark = documents.sparkSession
     ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(1))
-    df = documents.select("doc_id", "text").join(_broadcast(ids, ids.count()), "doc_id", "left").select("trusted", "text")
+    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    df = documents.select("doc_id", "text").join(ids, "doc_id", "left").select("trusted", "text")
+    df = with_once(df, "h", word_hashes(words(F.col("text"))))
     path = scratch_dir(spark, "ngram-counts")
-    (_in_buckets(df, buckets).groupBy("bucket")
-     .agg((F.count(F.lit(1)) + 1).alias("n"), (F.count("trusted") + 1).alias("t")).write.parquet(path))
+    (df.select("trusted", F.explode(ngrams(F.col("h"))).alias("gram")).groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
+     .agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("t")).write.parquet(path))
     counts = spark.read.parquet(path)
-    filled, n, t = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("t"), F.lit(0))).first()
-    empty = buckets - filled
-    ratio = F.log(F.col("t") / F.col("n") * F.lit((n + empty) / (t + empty)))
-    return counts.select("bucket", F.round(1000 * ratio).cast("int").alias("ratio"))
+    n, t = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("t"), F.lit(0))).first()
+    ratio = F.log((F.col("t") + PRIOR) / (F.col("n") * F.lit(t / max(1, n)) + PRIOR))
+    every = spark.range(buckets).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
+    one = F.struct("bucket", F.coalesce(F.round(1000 * ratio), F.lit(0)).cast("smallint").alias("ratio"))
+    return (every.groupBy(F.floor(F.col("bucket") / BLOCK).alias("block")).agg(F.sort_array(F.collect_list(one)).alias("r"))
+            .select("block", F.transform("r", lambda x: x["ratio"]).alias("ratios")))
 
 
 def score_quality(documents: DataFrame, trusted_ids: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -129,17 +116,19 @@ def score_quality(documents: DataFrame, trusted_ids: DataFrame, min_score: float
     no trusted documents all ratios follow the corpus alone.
     """
     buckets = bucket_count(documents)
-    ratios = _broadcast(log_ratios(documents, trusted_ids, buckets), buckets)
-    # Equal texts share a key and have equal means.
-    texts = documents.select(text_key(F.col("text")).alias("text_key"), "text").where("text IS NOT NULL")
-    means = (_in_buckets(texts, buckets).join(ratios, "bucket").groupBy("text_key")
-             .agg((F.sum("ratio") / (1000 * F.count(F.lit(1)))).alias("mean")))
-    stats = text_statistics(documents, {"text_key": text_key(F.col("text"))}).join(means, "text_key", "left")
+    ratios = log_ratios(documents, trusted_ids, buckets)
+    ratios = F.broadcast(ratios) if buckets // BLOCK <= MAX_BROADCAST_BLOCKS else ratios
+    stats = text_statistics(documents, {"grams": ngrams(F.col("h")), "row": F.monotonically_increasing_id()})
+    own = [c for c in stats.columns if c != "grams"]
+    grams = stats.select(*own, F.explode_outer("grams").alias("gram")).select(*own, F.pmod("gram", F.lit(buckets)).alias("bucket"))
+    grams = grams.join(ratios, F.floor(F.col("bucket") / BLOCK) == F.col("block"), "left")
+    ratio = F.get("ratios", (F.col("bucket") % BLOCK).cast("int"))
+    scored = grams.groupBy(*own).agg((F.sum(ratio) / (1000 * F.count("bucket"))).alias("mean"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     score = F.coalesce("mean", F.lit(0.0))
-    return stats.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                        failed.alias("base_failed"), (~failed & (score >= min_score)).alias("kept"),
-                        score.alias("score"))
+    return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & (score >= min_score)).alias("kept"),
+                         score.alias("score"))
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
