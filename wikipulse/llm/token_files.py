@@ -19,6 +19,7 @@ All integers are little-endian.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,6 +37,9 @@ from wikipulse.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
 MAX_CACHED_WORDS = 1_000_000
+PUNCTUATION = ".,;:!?"
+# Letters of which each has one lower-case form and one way to be written.
+PLAIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{PUNCTUATION}]?)")
 #: Tokens after which a block ends; a longer document has a block of its own.
 BLOCK_TOKENS = 1 << 18
 HEADER = np.dtype([("documents", "<u8"), ("tokens", "<u8"), ("bytes", "<u8")])
@@ -62,28 +66,57 @@ def decode_numbers(control: np.ndarray, data: np.ndarray, count: int) -> np.ndar
 
 
 class WordTokenizer:
-    """Ids of whole texts as 32-bit bytes, for tokenizers that drop white space.
+    """Ids of whole texts as bytes, for tokenizers that drop white space.
 
     White space then always separates tokens, so words can be encoded one by one
-    and remembered.
+    and remembered.  Where the tokenizer also ignores case and parts letters from
+    punctuation, common words skip its text rules and go straight to its model.
+    ``kind`` is the integer type of the ids, as small as the vocabulary allows.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.byte_characters = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[str, bytes] = {"": b""}
+        self.known.update(zip(PUNCTUATION, self._encode(list(PUNCTUATION))))
+        samples = ["Word,", "DÉJÀ.", "straße", "the"]
+        self.direct = self._encode(samples) == [self._common(PLAIN_WORD.fullmatch(word)) for word in samples]
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.kind).tobytes()
+                for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _common(self, match: re.Match) -> bytes:
+        """The ids of letters, perhaps with a punctuation mark behind them."""
+        letters = match[1].lower()
+        if letters not in self.known:
+            text = letters if letters.isascii() else self.byte_characters.pre_tokenize_str(letters)[0][0]
+            ids = np.array([token.id for token in self.tokenizer.model.tokenize(text)], self.kind).tobytes()
+            if len(self.known) >= MAX_CACHED_WORDS:
+                return ids + self.known[match[2]]
+            self.known[letters] = ids
+        return self.known[letters] + self.known[match[2]]
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        known = self.known
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in known})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(new, encoded)}
-        if len(known) + len(fresh) <= MAX_CACHED_WORDS:
-            known.update(fresh)
-            return [b"".join([known[word] for word in words]) for words in split]
-        return [b"".join([known[word] if word in known else fresh[word] for word in words]) for words in split]
+        fresh, others = {}, []
+        for word in {word for words in split for word in words if word not in self.known}:
+            match = PLAIN_WORD.fullmatch(word) if self.direct else None
+            if match:
+                fresh[word] = self._common(match)
+            else:
+                others.append(word)
+        fresh.update(zip(others, self._encode(others)))
+        if len(self.known) + len(fresh) <= MAX_CACHED_WORDS:
+            self.known.update(fresh)
+            fresh = {}
+        known = self.known
+        return [b"".join([fresh[word] if word in fresh else known[word] for word in words] if fresh else
+                         [known[word] for word in words]) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -92,11 +125,10 @@ def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``(doc_id, ids)``: the ids of each whole text and the end-of-document id, as 32-bit bytes."""
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-
+    """``(doc_id, ids)``: the ids of each whole text and the end-of-document id, as bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(tokenizer_file)
+        end = np.array([END_OF_DOCUMENT], encode.kind).tobytes()
         for batch in batches:
             for k in range(0, len(batch), 256):
                 part = batch.slice(k, 256)
@@ -106,13 +138,13 @@ def tokenize(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
 
 
-def count_ids(tokens: DataFrame) -> DataFrame:
+def count_ids(tokens: DataFrame, kind: str) -> DataFrame:
     """``(id, n)``: how often each id occurs; every task sends one row per id at most."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                counts = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                counts = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
                 counts[:len(total)] += total
                 total = counts
         used = np.flatnonzero(total)
@@ -121,9 +153,9 @@ def count_ids(tokens: DataFrame) -> DataFrame:
     return tokens.select("ids").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def _write_block(file: BinaryIO, documents: list[tuple[int | None, int]], ids: list[bytes], rank: np.ndarray) -> None:
+def _write_block(file: BinaryIO, documents: list[tuple[int | None, int]], ids: np.ndarray, rank: np.ndarray) -> None:
     table = np.array([(doc_id or 0, doc_id is not None, n) for doc_id, n in documents], DOCUMENT)
-    control, data = encode_numbers(rank[np.frombuffer(b"".join(ids), "<u4")])
+    control, data = encode_numbers(rank[ids])
     header = np.array([(len(table), table["tokens"].sum(), len(data))], HEADER)
     for part in (header, table, control, data):
         file.write(part.tobytes())
@@ -141,8 +173,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str) ->
     path = scratch_dir(spark, "token-ids")
     tokenize(documents, tokenizer_file).write.parquet(path)
     tokens = spark.read.schema("doc_id bigint, ids binary").parquet(path)
+    kind = word_tokenizer(tokenizer_file).kind
     # One row for each id of the vocabulary, however large the corpus is.
-    by_frequency = np.array([r.id for r in count_ids(tokens).orderBy(F.desc("n"), "id").collect()], "<u4")
+    by_frequency = np.array([r.id for r in count_ids(tokens, kind).orderBy(F.desc("n"), "id").collect()], "<u4")
     fs, root = filesystem_of(folder)
     fs.create_dir(root, recursive=True)
     with fs.open_output_stream(f"{root}/ids_by_frequency") as file:
@@ -158,14 +191,14 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str) ->
             rows, ids, waiting = [], [], 0
             for batch in batches:
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
-                    rows.append((doc_id, len(text) // 4)), ids.append(text)
+                    rows.append((doc_id, len(text) // int(kind[2]))), ids.append(text)
                     waiting += rows[-1][1]
                     if waiting >= BLOCK_TOKENS:
-                        _write_block(file, rows, ids, rank)
+                        _write_block(file, rows, np.frombuffer(b"".join(ids), kind), rank)
                         n_documents, n_tokens = n_documents + len(rows), n_tokens + waiting
                         rows, ids, waiting = [], [], 0
             if rows:
-                _write_block(file, rows, ids, rank)
+                _write_block(file, rows, np.frombuffer(b"".join(ids), kind), rank)
         yield pa.RecordBatch.from_pylist([{
             "part": part, "name": name, "documents": n_documents + len(rows), "tokens": n_tokens + waiting}])
 
