@@ -20,8 +20,9 @@ from wikipulse.sources.tables import read_table
 
 #: Buckets grow with the square root of the corpus: this many for one document, 100 times as many for 10,000.
 BUCKETS_FOR_ONE = 4096
-#: Buckets whose ratios are stored in one row, so that the table stays small when it is broadcast.
-BLOCK = 1024
+#: The ratios of 2**BLOCK_BITS buckets are stored in one row, so that the table stays small when it is broadcast.
+BLOCK_BITS = 10
+BLOCK = 1 << BLOCK_BITS
 #: Occurrences that each bucket is given in both multinomials, so that rare n-grams say little.
 PRIOR = 4
 #: Mean log ratio below which a document is rejected.
@@ -61,10 +62,11 @@ def text_statistics(documents: DataFrame, more: dict[str, Column] | None = None)
     df = with_once(df, "h", word_hashes(F.col("w")))
     h, more = F.col("h"), more or {}
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD))
-    # Windows as (hash, position), sorted so that equal windows are neighbours.
-    windows = F.slice(F.transform(h, lambda x, i: F.struct(
-        F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)).alias("h"), i.alias("i"))), F.lit(1),
-        F.greatest(F.size(h) - 2, F.lit(0)))
+    hashes = F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)))
+    df = with_once(df, "v", F.slice(hashes, F.lit(1), F.greatest(F.size(h) - 2, F.lit(0))))
+    # Where any recur, windows as (hash, position), sorted so that equal windows are neighbours.
+    windows = F.when(F.size("v") > F.size(F.array_distinct("v")), F.sort_array(
+        F.transform("v", lambda x, i: F.struct(x.alias("h"), i.alias("i")))))
     df = df.select(
         "doc_id", F.size("w").cast("bigint").alias("n_words"),
         F.length(F.array_join("w", "")).cast("bigint").alias("word_chars"),
@@ -72,7 +74,7 @@ def text_statistics(documents: DataFrame, more: dict[str, Column] | None = None)
         F.get(F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0))
         .cast("bigint").alias("n_dup_lines"),
         *[c.alias(name) for name, c in more.items()],
-        F.explode(F.array(F.sort_array(windows))).alias("s"))
+        F.explode(F.array(windows)).alias("s"))
     s = F.col("s")
     repeated = F.filter(s, lambda x, j: F.get(s, j - 1)["h"].eqNullSafe(x["h"])
                         | F.get(s, j + 1)["h"].eqNullSafe(x["h"]))
@@ -82,7 +84,7 @@ def text_statistics(documents: DataFrame, more: dict[str, Column] | None = None)
     covered = F.aggregate(F.transform(p, lambda x, j: F.least(F.lit(3), F.coalesce(F.get(p, j + 1) - x, F.lit(3)))),
                           F.lit(0).cast("bigint"), lambda a, x: a + x)
     return df.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                     covered.alias("n_repeat_words"), *more)
+                     F.coalesce(covered, F.lit(0)).alias("n_repeat_words"), *more)
 
 
 def log_ratios(documents: DataFrame, trusted_ids: DataFrame, buckets: int) -> DataFrame:
@@ -103,7 +105,7 @@ def log_ratios(documents: DataFrame, trusted_ids: DataFrame, buckets: int) -> Da
     ratio = F.log((F.col("t") + PRIOR) / (F.col("n") * F.lit(t / max(1, n)) + PRIOR))
     every = spark.range(buckets).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
     one = F.struct("bucket", F.coalesce(F.round(1000 * ratio), F.lit(0)).cast("smallint").alias("ratio"))
-    return (every.groupBy(F.floor(F.col("bucket") / BLOCK).alias("block")).agg(F.sort_array(F.collect_list(one)).alias("r"))
+    return (every.groupBy(F.shiftright("bucket", BLOCK_BITS).alias("block")).agg(F.sort_array(F.collect_list(one)).alias("r"))
             .select("block", F.transform("r", lambda x: x["ratio"]).alias("ratios")))
 
 
@@ -121,9 +123,10 @@ def score_quality(documents: DataFrame, trusted_ids: DataFrame, min_score: float
     stats = text_statistics(documents, {"grams": ngrams(F.col("h")), "row": F.monotonically_increasing_id()})
     own = [c for c in stats.columns if c != "grams"]
     grams = stats.select(*own, F.explode_outer("grams").alias("gram")).select(*own, F.pmod("gram", F.lit(buckets)).alias("bucket"))
-    grams = grams.join(ratios, F.floor(F.col("bucket") / BLOCK) == F.col("block"), "left")
-    ratio = F.get("ratios", (F.col("bucket") % BLOCK).cast("int"))
-    scored = grams.groupBy(*own).agg((F.sum(ratio) / (1000 * F.count("bucket"))).alias("mean"))
+    grams = grams.join(ratios, F.shiftright("bucket", BLOCK_BITS) == F.col("block"), "left")
+    ratio = F.get("ratios", F.col("bucket").bitwiseAND(BLOCK - 1).cast("int"))
+    scored = grams.groupBy("row").agg(
+        *[F.first(c).alias(c) for c in own if c != "row"], (F.sum(ratio) / (1000 * F.count("bucket"))).alias("mean"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     score = F.coalesce("mean", F.lit(0.0))
     return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
