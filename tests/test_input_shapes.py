@@ -61,12 +61,12 @@ def test_misfiled_dump_leaves_other_dates_alone(spark, workdir):
 def test_cut_transfer_and_bad_target_fail_without_a_file(monkeypatch, workdir):
     class Response(io.BytesIO):
         headers = {"Content-Length": "10"}
-    for body, status in ((b"12345", "failed"), (b"1234567890", "fetched")):
+    for k, (body, status) in enumerate(((b"12345", "failed"), (b"1234567890", "landed"), (gzip.compress(b"a line\n" * 9)[:10], "failed"))):
         monkeypatch.setattr(fetch.urllib.request, "urlopen", lambda *a, **k: Response(body))
-        target = f"{workdir}/{status}/x.gz"
+        target = f"{workdir}/{k}/x.gz"
         assert fetch.fetch_one("http://origin/x.gz", target, 1)[0] == status
-        assert os.path.exists(target) == (status == "fetched")
-        assert len(os.listdir(f"{workdir}/{status}")) == (status == "fetched")
+        assert os.path.exists(target) == (status == "landed")
+        assert len(os.listdir(f"{workdir}/{k}")) == (status == "landed")
     assert fetch.fetch_one("http://origin/x.gz", "nosuchscheme://host/x.gz", 1)[0] == "failed"
 
 

@@ -36,7 +36,7 @@ def test_fetch_lands_atomically_and_reports_failures(spark, workdir):
     manifest = spark.createDataFrame([(f"file://{origin}/f{h}.gz", f"{target}/f{h}.gz") for h in (0, 1, 2)],
                                      "url string, path string")
     got = {os.path.basename(r.path): (r.status, r.bytes) for r in fetch_files(manifest, parallelism=2).collect()}
-    assert got == {"f0.gz": ("fetched", 1000), "f1.gz": ("skipped", 0), "f2.gz": ("failed", 0)}
+    assert got == {"f0.gz": ("landed", 1000), "f1.gz": ("landed", 3), "f2.gz": ("failed", None)}
     assert sorted(os.listdir(target)) == ["f0.gz", "f1.gz"]
 
 
@@ -63,7 +63,7 @@ def test_fetch_days_fetches_only_the_gaps(spark, workdir):
     with open(f"{root}/2024/03/02/pageviews-20240302-010000.gz", "wb") as f:
         f.write(b"already here")
     results = fetch_days(spark, root, day, base_url=f"file://{workdir}/origin").collect()
-    assert Counter(r.status for r in results) == {"fetched": 1, "failed": 22}
+    assert Counter(r.status for r in results) == {"landed": 1, "failed": 22}
     assert os.path.getsize(f"{root}/2024/03/02/pageviews-20240302-000000.gz") == 50
     assert open(f"{root}/2024/03/02/pageviews-20240302-010000.gz", "rb").read() == b"already here"
     assert not [n for n in os.listdir(f"{root}/2024/03/02") if ".part-" in n]

@@ -27,7 +27,7 @@ def test_relay_from_capture_files(spark, workdir):
     topic = spark.read.parquet(f"{workdir}/topic")
     assert {(r.capture_file, r.frame_no, r.value) for r in topic.collect()} == {
         ("/p00/c1.sse", 1, '{"type":"edit","title":"A"}'), ("/p00/c2.sse", 2, '{"type":"log"}')}
-    assert topic.select("kafka_partition", "kafka_offset").distinct().count() == 2
+    assert topic.select("capture_file", "frame_no").distinct().count() == 2
     # The landed topic reads back as a record stream.
     q = read_landed_topic_stream(spark, f"{workdir}/topic", recursive=True).writeStream \
         .format("parquet").option("checkpointLocation", f"{workdir}/ck2").trigger(availableNow=True) \

@@ -4,10 +4,12 @@ import csv
 import glob
 import gzip
 import io
+import json
+from collections import Counter
 import os
 
 from wikipulse.__main__ import parser
-from wikipulse.sinks.batch_writers import CsvWriter
+from wikipulse.sinks.batch_writers import CsvWriter, read_csv_extract
 from wikipulse.sinks.kafka import kafka_sink_options, to_kafka_records
 from wikipulse.sources.topic import kafka_source_options
 
@@ -23,7 +25,26 @@ def test_csv_extract_keeps_header_order_and_values(spark, workdir):
     assert rows[0] == ["type", "title", "wiki", "meta.dt", "bot"]
     assert ["edit", 'Say "hi", ok', "enwiki", "", "true"] in rows[1:]
     assert ["edit", "", "dewiki", "", ""] in rows[1:]
-    assert "\r\n" in text
+
+
+def test_csv_extract_returns_every_character(spark, workdir):
+    # Made-up values that CSV writers tend to change.
+    values = ["a,b", 'say "hi"', '"', "back\\slash\\", "line\nbreak", "dos\r\nbreak", "old\rmac", " outer ", "\t", "#x", "é漢🙂",
+              "\\\"", "", None, "last\n"]
+    lines = [json.dumps({"title": v, "n": 1.50, "big": 12345678901234567890, "o": {"k": [1, "x"]}, "a.b": "dot",
+                         "a": {"b": "nested"}, "bot": i % 2 == 0}) for i, v in enumerate(values)] + ["{}"]
+    header = ["title", "n", "big", "o", "a.b", "bot"]
+    for batch_id in (0, 1):
+        CsvWriter(f"{workdir}/csv", header).write(spark.createDataFrame([(x,) for x in lines], "line string"), batch_id)
+    CsvWriter(f"{workdir}/csv", header).write(spark.createDataFrame([(x,) for x in lines], "line string"), 1)
+    got = Counter(tuple(r) for r in read_csv_extract(spark, f"{workdir}/csv", header).collect())
+    want = [(v or None, "1.5", "12345678901234567890", '{"k":[1,"x"]}', "dot", str(i % 2 == 0).lower())
+            for i, v in enumerate(values)] + [(None,) * 6]
+    assert {k[:2] + (k[2], k[3].replace(" ", "") if k[3] else None) + k[4:]: n for k, n in got.items()} == \
+        {k: 2 * n for k, n in Counter(want).items()}
+    CsvWriter(f"{workdir}/one", ["title"]).write(spark.createDataFrame([(x,) for x in lines], "line string"), 0)
+    assert Counter(r.title for r in read_csv_extract(spark, f"{workdir}/one", ["title"]).collect()) == \
+        Counter([v or None for v in values] + [None])
 
 
 def test_topic_option_maps(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wikipulse.functions import events as fe
 from wikipulse.functions.events import utc_date
 from wikipulse.functions import sse
+from wikipulse.functions.events import string_value
 from wikipulse.operators.events import with_parsed_json
 
 
@@ -28,13 +29,18 @@ def error_frames(frames: DataFrame) -> DataFrame:
     return frames.where(F.col("event") == "error").select("capture_file", "frame_no", "data")
 
 
-def classify_frames(frames: DataFrame) -> DataFrame:
+def classify_frames(frames: DataFrame, wiki: str | None = None) -> DataFrame:
     """Add ``kind``: ``relay`` (a message with one JSON object), ``reject``
-    (a message whose data is not a JSON object), ``error`` or ``ignore``."""
+    (a message whose data is not a JSON object), ``error`` or ``ignore``.
+
+    With ``wiki``, events whose top-level ``wiki`` is not exactly that string are ``other``.
+    """
     is_message = F.col("event").isNull() | (F.col("event") == "message")
     has_data = F.coalesce(F.length("data") > 0, F.lit(False))
     parsed = with_parsed_json(frames, "data", "_doc", "_valid")
-    kind = (F.when(is_message & has_data & F.col("_valid"), "relay")
+    wanted = F.lit(True) if wiki is None else string_value(F.col("_doc"), "$.wiki").eqNullSafe(F.lit(wiki))
+    kind = (F.when(is_message & has_data & F.col("_valid") & wanted, "relay")
+            .when(is_message & has_data & F.col("_valid"), "other")
             .when(is_message & has_data, "reject")
             .when(F.col("event") == "error", "error")
             .otherwise("ignore"))
@@ -145,6 +151,24 @@ SELECT replace(value, chr(10), ' ') AS line FROM relayed
 WHERE json_type(value, '$.type') = 'VARCHAR' AND json_extract_string(value, '$.type') = 'edit'
 """
 
+# The report of one wiki: its edits in the feed, ranked by title.
+ONE_WIKI_TREND_REPORT_SQL = f"""
+WITH {FRAMES_SQL_CTE}, counted AS (
+  SELECT json_extract_string(value, '$.title') AS title, count(*) AS edits FROM relayed
+  WHERE json_type(value, '$.type') = 'VARCHAR' AND json_extract_string(value, '$.type') = 'edit'
+    AND json_type(value, '$.wiki') = 'VARCHAR' AND json_extract_string(value, '$.wiki') = 'enwiki'
+    AND json_type(value, '$.title') = 'VARCHAR'
+  GROUP BY ALL
+), ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY edits DESC, title) AS INTEGER) AS rank, title, edits FROM counted
+  ORDER BY edits DESC, title LIMIT 10
+)
+SELECT rank, title, edits,
+       lpad(CAST(rank AS VARCHAR), 2, ' ') || '. ' || rpad(title, CAST(greatest(length(title), 60) AS INTEGER), ' ')
+         || ' | Edits: ' || CAST(edits AS VARCHAR) AS report_line
+FROM ranked
+"""
+
 FEED_CAPTURE_HEALTH_SQL = f"""
 WITH {FRAMES_SQL_CTE}, kinds AS (
   SELECT f.capture_file,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wikipulse.operators import edits as oe
 from wikipulse.operators import events as oev
+from wikipulse.operators import pages as opg
 from wikipulse.operators import sites as osites
 from wikipulse.plans.fact_checks import _facts
-from wikipulse.sources.tables import CHANGE_EVENTS, WIKI_SITES, read_parsed_table, read_table
+from wikipulse.sources.tables import CHANGE_EVENTS, DUMP_LINES, WIKI_SITES, read_parsed_table, read_table
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,3 +105,14 @@ def viewed_and_edited_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edit_activity_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edits per wiki per UTC hour of day, with the hour's share."""
     return oe.edit_activity_by_hour_of_day(_records(spark, tables_dir))
+
+
+def edit_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which two or more people edited one page, at most an hour apart."""
+    return opg.edit_bursts(_records(spark, tables_dir))
+
+
+def new_page_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits, other editors and views of every new page in its first seven days."""
+    return opg.new_page_uptake(_records(spark, tables_dir), read_parsed_table(spark, tables_dir, DUMP_LINES),
+                               read_table(spark, tables_dir, WIKI_SITES))

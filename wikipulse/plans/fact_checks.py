@@ -12,8 +12,9 @@ from wikipulse.operators import facts as of
 from wikipulse.operators import rollups as orl
 from wikipulse.operators import sites as osites
 from wikipulse.operators import sketches as osk
+from wikipulse.operators.reconcile import reconcile_facts
 from wikipulse.sources.facts import read_fact_table
-from wikipulse.sources.tables import PAGEVIEW_FACTS, WIKI_SITES, read_table, table_path
+from wikipulse.sources.tables import DUMP_LINES, PAGEVIEW_FACTS, WIKI_SITES, read_parsed_table, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -155,3 +156,8 @@ def views_by_family_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trending_pages(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Pages whose trailing-week views grew most against the week before."""
     return orl.trending_pages(_facts(spark, tables_dir), n)
+
+
+def fact_dump_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, stored fact rows against the rows that the landed dumps call for."""
+    return reconcile_facts(_facts(spark, tables_dir), read_parsed_table(spark, tables_dir, DUMP_LINES))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wikipulse.operators import edits as oe
 from wikipulse.session import is_folder, path_exists, scratch_dir
-from wikipulse.sinks.batch_writers import KeyedTableWriter, NdjsonWriter, ParquetBatchWriter
+from wikipulse.sinks.batch_writers import CsvWriter, KeyedTableWriter, NdjsonWriter, ParquetBatchWriter, read_csv_extract
 from wikipulse.sinks.landed_topic import LandedTopicWriter
 from wikipulse.sources.captures import read_capture_table_stream
 from wikipulse.sources.edit_log import read_edit_log
@@ -103,6 +103,17 @@ def edit_capture_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return writer.read(spark)
 
 
+#: Fields of the CSV extract, unless the caller chooses others.
+EXTRACT_FIELDS = ("wiki", "title", "user", "timestamp", "bot", "comment")
+
+
+def edit_csv_extract(spark: SparkSession, tables_dir: str, header: tuple[str, ...] = EXTRACT_FIELDS) -> DataFrame:
+    """The edits of the topic, stored as CSV with the chosen fields and read back."""
+    work = scratch_dir(spark, "edit-extract")
+    capture_edits(topic_stream(spark, tables_dir), EditCapture(CsvWriter(f"{work}/csv", list(header))), f"{work}/checkpoint")
+    return read_csv_extract(spark, f"{work}/csv", list(header))
+
+
 def edit_dedup_by_event_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edits with redelivered copies removed, the first arrival of each event kept."""
     work = scratch_dir(spark, "edit-dedup")
@@ -162,10 +173,10 @@ def trend_report(spark: SparkSession, log_dir: str, n: int = 10) -> DataFrame:
     return ranked.withColumn("report_line", oe.report_line(F.col("rank"), F.col("title"), F.col("edits")))
 
 
-def run_feed_relay(spark: SparkSession, captures: DataFrame, work: str) -> None:
+def run_feed_relay(spark: SparkSession, captures: DataFrame, work: str, wiki: str | None = None) -> None:
     """Relay captures into ``<work>/topic`` with error and reject outputs and a checkpoint."""
     relay = FeedRelay(LandedTopicWriter(f"{work}/topic", TOPIC), ParquetBatchWriter(f"{work}/errors"),
-                      ParquetBatchWriter(f"{work}/rejects"))
+                      ParquetBatchWriter(f"{work}/rejects"), wiki)
     stats = relay_feed(captures, relay, f"{work}/checkpoint")
     log.info("relayed %s events, %s error frames, %s rejects", stats.relayed, stats.errors, stats.rejected)
 
@@ -194,6 +205,31 @@ def feed_edit_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def one_wiki_trend_report(spark: SparkSession, tables_dir: str, wiki: str | None = "enwiki", n: int = 10,
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Publish only one wiki's events of the feed, store its edits and rank its most edited pages.
+
+    ``files_per_batch`` bounds the batches of the relay and of the capture; the
+    report is the same for any value.
+    """
+    work = scratch_dir(spark, "one-wiki-report")
+    run_feed_relay(spark, capture_stream(spark, tables_dir, files_per_batch), work, wiki)
+    topic = read_landed_topic_stream(spark, f"{work}/topic", max_files_per_trigger=files_per_batch, recursive=True)
+    capture = EditCapture(NdjsonWriter(f"{work}/edit_events.jsonl"), ParquetBatchWriter(f"{work}/quarantine"))
+    capture_edits(topic, capture, f"{work}/capture-checkpoint")
+    return trend_report(spark, f"{work}/edit_events.jsonl", n)
+
+
+# The edits of a ``change_events`` view with the default fields, as the CSV extract returns them.
+EDIT_CSV_EXTRACT_SQL = """
+WITH valid AS MATERIALIZED (
+  SELECT value FROM change_events WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+)
+SELECT nullif(value ->> 'wiki', '') AS wiki, nullif(value ->> 'title', '') AS title, nullif(value ->> 'user', '') AS "user",
+       value ->> 'timestamp' AS "timestamp", value ->> 'bot' AS bot, nullif(value ->> 'comment', '') AS comment
+FROM valid WHERE json_type(value, '$.type') = 'VARCHAR' AND json_extract_string(value, '$.type') = 'edit'
+"""
+
 # DuckDB statement of the report over a ``change_events`` view: the top ten
 # titles of the stored edits, with the formatted line.
 EDIT_TREND_REPORT_SQL = """

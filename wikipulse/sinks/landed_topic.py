@@ -1,44 +1,25 @@
-"""A topic landed as Parquet files: the record shape of ``sources.topic``.
+"""A topic landed as Parquet files, for use where no broker is reachable.
 
-Used where no broker is reachable.  Each relayed value becomes a record of
-one of ``partitions`` topic partitions, chosen by a hash of its capture file,
-so the frames of one capture stay in order in one partition.  Offsets rise
-within a partition, in ``(capture_file, frame_no)`` order, across batches.
-The files can be read back as a stream with
-``sources.topic.read_landed_topic_stream``.
+Each relayed value is appended with the place it came from.  Partitions and
+offsets are a broker's to assign, so the files have none; read back with
+``sources.topic.read_landed_topic_stream`` those columns are null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikipulse.sinks.batch_writers import ScopedFolders
 
-# Offsets of batch b start at b * OFFSET_STRIDE, so they rise across batches.
-OFFSET_STRIDE = 1_000_000_000
-
 
 class LandedTopicWriter(ScopedFolders):
-    def __init__(self, root: str, topic: str, partitions: int = 8,
-                 order_cols: tuple[str, ...] = ("capture_file", "frame_no")):
+    def __init__(self, root: str, topic: str, key_cols: tuple[str, ...] = ("capture_file", "frame_no")):
         self.root = root
         self.topic = topic
-        self.partitions = partitions
-        self.order_cols = order_cols
+        self.key_cols = key_cols
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        order = [c for c in self.order_cols if c in batch.columns]
-        key = F.col(order[0]) if order else F.col("value")
-        part = F.pmod(F.xxhash64(key), F.lit(self.partitions)).cast("int")
-        keyed = batch.withColumn("kafka_partition", part)
-        seq = F.row_number().over(Window.partitionBy("kafka_partition").orderBy(*(order or ["value"])))
-        records = keyed.select(
-            "kafka_partition",
-            (F.lit(batch_id * OFFSET_STRIDE) + seq - 1).cast("bigint").alias("kafka_offset"),
-            F.current_timestamp().alias("kafka_ts"),
-            F.lit(self.topic).alias("topic"),
-            F.col("value").cast("string").alias("value"),
-            *[F.col(c) for c in order],
-        )
+        records = batch.select(F.current_timestamp().alias("kafka_ts"), F.lit(self.topic).alias("topic"), "value",
+                               *[c for c in self.key_cols if c in batch.columns])
         records.write.mode("overwrite").parquet(self.folder(self.root, batch_id))

@@ -34,14 +34,16 @@ class FeedRelay:
     """Micro-batch step: publish valid events, report error frames and rejects."""
 
     def __init__(self, topic_writer: BatchWriter, error_writer: BatchWriter | None = None,
-                 reject_writer: BatchWriter | None = None):
+                 reject_writer: BatchWriter | None = None, wiki: str | None = None):
+        """With ``wiki``, only events whose top-level ``wiki`` is exactly that string are published."""
+        self.wiki = wiki
         self.topic_writer = topic_writer
         self.error_writer = error_writer
         self.reject_writer = reject_writer
         self.stats = RelayStats()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        frames = ofeed.classify_frames(ofeed.decode_frames(spread(batch))).persist()
+        frames = ofeed.classify_frames(ofeed.decode_frames(spread(batch)), self.wiki).persist()
         try:
             counts = {r["kind"]: r["count"] for r in frames.groupBy("kind").count().collect()}
             self.topic_writer.write(frames.where(F.col("kind") == "relay").select(
