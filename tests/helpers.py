@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["dump_lines", "landed_files", "pageview_facts", "change_events", "feed_captures", "wiki_sites"]
+TABLES = ["dump_lines", "landed_files", "origin_lines", "pageview_facts", "change_events", "feed_captures", "wiki_sites"]
 
 
 def _norm(v):

@@ -28,6 +28,8 @@ from wikipulse.sources.facts import read_fact_table
 log = logging.getLogger(__name__)
 
 DEV_HOUR = 10
+#: Rows shown before a load writes them.
+SAMPLE_ROWS = 10
 
 
 def utc_today() -> date:
@@ -81,10 +83,13 @@ def load_dump_days(spark: SparkSession, landing_roots: str, table_path: str, fir
     rows = to_fact_rows(read_dump_lines(spark, landing_roots, days, hour))
     rows = project_filter(rows, project)
     asked = F.coalesce(F.col("view_date").between(F.lit(first_day), F.lit(last_day)), F.lit(False))
-    if rows.where(asked).isEmpty():
+    sample = rows.where(asked).take(SAMPLE_ROWS)
+    if not sample:
         log.warning("no dump rows for %s..%s%s; nothing written", first_day, last_day,
                     "" if hour is None else f" hour {hour}")
         return report
+    for row in sample:
+        log.info("about to load %s", row)
     obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
     # One bit for each day that got rows; the counts are then read from those partitions alone.
     day_number = F.when(asked, F.datediff("view_date", F.lit(first_day)) + 1)
