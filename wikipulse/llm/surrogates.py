@@ -11,11 +11,14 @@ another real entity.
 
 from __future__ import annotations
 
-from functools import reduce
+import os
+import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikipulse.llm.text import with_once
 from wikipulse.operators.sites import broadcast_if_small
 from wikipulse.session import scratch_dir
 from wikipulse.sources.tables import read_table
@@ -51,9 +54,11 @@ _INTERNATIONAL = (rf"\+(?:33(?:{_GAP}\(0\))?(?:{_GAP}\d){{9}}|34(?:{_GAP}\d){{9}
                   rf"|\d(?:{_GAP}\d){{7,14}})(?!\d)")
 _NAME = r"\p{Lu}[\p{L}'-]+"
 _TITLE = "(?:" + "|".join(FEMALE_TITLES + MALE_TITLES) + ")"
-#: Entity types and their patterns, tried in this order where a word begins.
+#: Entity types and their patterns, tried in this order where a word begins.  A domain
+#: name has 127 parts at most, so the rest of a longer one is not part of the address.
+#: The part before the @ has 64 characters at most.
 ENTITIES = {
-    "email": r"[\p{L}\d][\p{L}\d._%+-]*+@[\p{L}\d-]+(?:\.[\p{L}\d-]+)*\.\p{L}{2,}",
+    "email": r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@[\p{L}\d-]++(?:\.[\p{L}\d-]++){0,126}\.\p{L}{2,}",
     "ip": r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "card": r"\d{4}(?:[ -]?\d{4}){3}(?!\d)",
     "id_number": r"\d{3}-\d{2}-\d{4}(?!\d)",
@@ -180,37 +185,72 @@ def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
     return tried.where("attempt > 0")
 
 
+def _people(entities: Column, key: str, attempt: Callable[[Column], Column]) -> Column:
+    """``(form, new)`` for how a text may name people again: by given name and surname, or by surname."""
+    names = F.array_distinct(F.filter(entities, lambda e: e.rlike(f"^(?:{ENTITIES['name']})$")))
+    pairs = F.transform(names, lambda e: F.struct(F.split(e, " ").alias("old"), F.split(_name(e, key, attempt(e)), " ").alias("new")))
+    rest = lambda words, first: F.array_join(F.slice(words, first, F.size(words)), " ")
+    return F.flatten(F.transform(pairs, lambda p: F.transform(F.sequence(F.lit(2), F.size(p["old"])), lambda k: F.struct(
+        rest(p["old"], k).alias("form"), rest(p["new"], k).alias("new")))))
+
+
+def _rename(text: Column, people: Column) -> Column:
+    """``text`` with every further mention of ``people`` replaced, longest forms first."""
+    longest = F.array_sort(F.transform(people, lambda p: F.struct((-F.length(p["form"])).alias("n"), p["form"].alias("form"))))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\d])(?:"), F.array_join(F.transform(longest, lambda p: p["form"]), "|"),
+                       F.lit(r")(?![\p{L}\d])"))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    new = lambda form: F.get(F.filter(people, lambda p: p["form"] == form), F.lit(0))["new"]
+    renamed = F.array_join(F.transform(F.split(text, pattern, -1), lambda part, i: F.concat(
+        part, F.coalesce(new(F.get(found, i)), F.lit("")))), "")
+    return F.when(F.size(people) > 0, renamed).otherwise(text)
+
+
 def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with ``text`` rewritten and ``n_entities`` added.
 
-    All other columns and rows stay as they are; an existing ``n_entities`` is
-    replaced.  Null and empty texts stay, with no entities.  ``key`` is a
-    secret: without it surrogates cannot be recomputed from guesses.
+    A person found once by a title is also replaced where the same text names
+    them without it; ``n_entities`` does not count those places.  All other
+    columns and rows stay as they are; an existing ``n_entities`` is replaced.
+    Null and empty texts stay, with no entities.  ``key`` is a secret: without
+    it surrogates cannot be recomputed from guesses.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     spark = documents.sparkSession
+    # Columns of our own, under names that no input column has.
+    mark = "_" * (1 + max(map(len, documents.columns)))
+    entities, attempts, people, text_id = (mark + name for name in ("entities", "attempts", "people", "text"))
     path = scratch_dir(spark, "entities")
     (documents.select(F.explode(find_entities(F.col("text"))).alias("entity")).distinct().write.parquet(path))
     retries = colliding_entities(spark.read.parquet(path), key)
-    found = documents.drop("n_entities").withColumn("_entities", find_entities(F.col("text")))
+    found = documents.drop("n_entities").withColumn(entities, find_entities(F.col("text")))
     if retries.isEmpty():
         rows, attempt = found, lambda entity: F.lit(0)
     else:
         # The few documents with such an entity learn its attempt by a join on their text.
         text_key = F.xxhash64("text", F.length("text"))
-        of_text = (found.select(text_key.alias("_text_key"), F.explode("_entities").alias("entity")).distinct()
-                   .join(broadcast_if_small(retries), "entity").groupBy("_text_key")
-                   .agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("_attempts")))
-        rows = found.withColumn("_text_key", text_key).join(broadcast_if_small(of_text), "_text_key", "left")
-        attempt = lambda entity: F.coalesce(F.get(F.transform(F.array("_attempts"), lambda m: m[entity]), F.lit(0)), F.lit(0))
+        of_text = (found.select(text_key.alias(text_id), F.explode(entities).alias("entity")).distinct()
+                   .join(broadcast_if_small(retries), "entity").groupBy(text_id)
+                   .agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias(attempts)))
+        rows = found.withColumn(text_id, text_key).join(broadcast_if_small(of_text), text_id, "left")
+        attempt = lambda entity: F.coalesce(F.get(F.transform(F.array(attempts), lambda m: m[entity]), F.lit(0)), F.lit(0))
+    replacement = lambda entity: surrogate(entity, key, attempt(entity))
+    rows = with_once(rows, people, _people(F.col(entities), key, attempt))
     between = F.split("text", PATTERN, -1)
-    entity = lambda i: F.get(F.col("_entities"), i)
+    entity = lambda i: F.get(F.col(entities), i)
     rewritten = F.array_join(F.transform(between, lambda part, i: F.concat(
-        part, F.coalesce(surrogate(entity(i), key, attempt(entity(i))), F.lit("")))), "")
-    kept = [F.when(F.size("_entities") > 0, rewritten).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
+        _rename(part, F.col(people)), F.coalesce(replacement(entity(i)), F.lit("")))), "")
+    kept = [F.when(F.size(entities) > 0, rewritten).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
             for c in documents.columns if c != "n_entities"]
-    return rows.select(*kept, F.size("_entities").cast("bigint").alias("n_entities"))
+    return rows.select(*kept, F.size(entities).cast("bigint").alias("n_entities"))
+
+
+def secret_key() -> str:
+    """The key in the environment variable ``SURROGATE_KEY``, or a random one for this run alone."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
-def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str = "wikipulse") -> DataFrame:
+def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """Every stored document with its personal data and secrets replaced."""
-    return replace_entities(read_table(spark, tables_dir, "documents"), key)
+    return replace_entities(read_table(spark, tables_dir, "documents"), key or secret_key())
