@@ -7,8 +7,6 @@ benchmark passages, with surrogates for personal data, packed.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +33,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets; ``n_chars`` follows the new text."""
-    key = os.environ.get("SURROGATE_KEY", "wikipulse")
-    replaced = surrogates.replace_entities(docs, key).drop("n_entities")
+    replaced = surrogates.replace_entities(docs, surrogates.secret_key()).drop("n_entities")
     if "n_chars" in docs.columns:
         replaced = replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return replaced.select(*docs.columns)
