@@ -1,8 +1,9 @@
 """Chat formatting: many record layouts in, one turn template out.
 
-A record's layout is recognised by its schema fingerprint: the hash of its
-sorted nested field paths.  Known fingerprints select a declarative mapping
-(plain column expressions) to canonical turns, ``array<struct<role, text>>``.
+A record's layout is recognised by its schema fingerprint: the hash of the
+sorted nested paths of the fields that it fills.  The fingerprint selects a
+declarative mapping (plain column expressions) to canonical turns,
+``array<struct<role, text>>``.  One table may mix records of many layouts.
 The template marks every turn with control strings.  The same strings inside
 roles and texts are escaped, so the formatted conversation can be read back.
 """
@@ -10,11 +11,13 @@ roles and texts are escaped, so the formatted conversation can be read back.
 from __future__ import annotations
 
 import hashlib
+import itertools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wikipulse.llm.text import with_once
 from wikipulse.sources.tables import read_table
 
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -69,27 +72,54 @@ LAYOUTS = [
     (["instruction", "output"], lambda: F.array(_turn("user", F.col("instruction")), _turn("assistant", F.col("output")))),
     (["instruction", "input", "output"], _instruction),
 ]
-MAPPINGS = {fingerprint(paths): (paths, mapping) for paths, mapping in LAYOUTS}
+FINGERPRINT = "_fingerprint_of_record"
+LAYOUT_PATHS = {path for paths, _ in LAYOUTS for path in paths}
+
+
+def best_layout(paths: set[str], offered: list[int]) -> int:
+    """Which of the ``offered`` layouts suits a record that fills the fields ``paths``.
+
+    The longest layout that is filled completely, or else the one of which
+    most is filled; the first of equals.
+    """
+    def fit(k: int) -> tuple[bool, int, int]:
+        own = set(LAYOUTS[k][0])
+        return paths >= own, len(paths & own), -k
+    return max(offered, key=fit)
 
 
 def canonical_turns(records: DataFrame, id_column: str) -> DataFrame:
-    """``(id_column, turns)`` for records of any known layout; other columns are dropped.
+    """``(id_column, turns, layout)`` for records of any known layouts, mixed at will.
 
-    The layout is looked up by the fingerprint of all columns but the id.  When
-    that is unknown, columns outside the layouts are ignored and the layout
-    with the most fields among the rest is taken.  ``ValueError`` if none fits.
-    A null list of messages gives no turns, null roles and texts are empty.
+    Each record's fingerprint covers the columns that are not null in it.
+    Columns and nested fields outside the layouts are ignored.  ``layout`` names
+    the fields of the layout used.  It is null, with no turns, for a record that
+    fills no layout's fields.  Null roles and texts are empty.  ``ValueError``
+    if the table has the fields of no layout.
     """
-    paths = [p for f in records.schema.fields if f.name != id_column for p in field_paths(f.dataType, f.name)]
-    known = MAPPINGS.get(fingerprint(paths))
-    if not known:
-        have = {p.lower() for p in paths}
-        fitting = [x for x in LAYOUTS if have >= set(x[0])]
-        if not fitting:
-            raise ValueError(f"no known chat layout has the fields {sorted(paths)}")
-        known = max(fitting, key=lambda x: len(x[0]))
-    empty = F.array().cast("array<struct<role:string,text:string>>")
-    return records.select(F.col(id_column), F.coalesce(known[1](), empty).alias("turns"))
+    columns = {f.name: sorted({p.lower() for p in field_paths(f.dataType, f.name)} & LAYOUT_PATHS)
+               for f in records.schema.fields if f.name != id_column}
+    there = {path for paths in columns.values() for path in paths}
+    offered = [k for k, (paths, _) in enumerate(LAYOUTS) if there >= set(paths)]
+    if not offered:
+        raise ValueError(f"no known chat layout has the fields {sorted(columns)}")
+    # Only columns of layouts that the table can hold tell records apart.
+    usable = {path for k in offered for path in LAYOUTS[k][0]}
+    columns = dict(sorted(((c, p) for c, p in columns.items() if p and set(p) <= usable), key=lambda x: x[1]))
+    prints: dict[int, list[str]] = {}
+    for n in range(1, len(columns) + 1):
+        for chosen in itertools.combinations(columns.values(), n):
+            paths = [path for own in chosen for path in own]
+            prints.setdefault(best_layout(set(paths), offered), []).append(fingerprint(paths))
+    filled = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), "\n".join(p)) for c, p in columns.items()]))
+    marked = with_once(records, FINGERPRINT, F.substring(F.sha2(F.array_join(filled, "\n"), 256), 1, 16))
+    turns = F.array().cast("array<struct<role:string,text:string>>")
+    layout = F.lit(None).cast("string")
+    for k, known in prints.items():
+        mine = F.col(FINGERPRINT).isin(known)
+        turns = F.when(mine, LAYOUTS[k][1]()).otherwise(turns)
+        layout = F.when(mine, ", ".join(LAYOUTS[k][0])).otherwise(layout)
+    return marked.select(F.col(id_column), turns.alias("turns"), layout.alias("layout"))
 
 
 def escape(text: Column) -> Column:

@@ -39,7 +39,7 @@ def masks_for(n_words: int) -> tuple[str, ...]:
 
 
 def seeds(df: DataFrame, id_column: str, position: str, masks: dict[str, Column]) -> DataFrame:
-    """``(id_column, position, seed)`` for every mask at every word where it fits.
+    """``(id_column, n_words, position, seed)`` for every mask at every word where it fits.
 
     ``masks`` gives for each mask a condition on the array ``h`` of word hashes.
     """
@@ -49,7 +49,8 @@ def seeds(df: DataFrame, id_column: str, position: str, masks: dict[str, Column]
     hashes = [F.when((at + len(mask) <= F.size(h)) & wanted,
                      F.xxhash64(F.lit(mask), *[F.get(h, at + k) for k, on in enumerate(mask) if on == "1"]))
               for mask, wanted in masks.items()]
-    return df.select(id_column, position, F.explode(F.array(*hashes)).alias("seed")).where("seed IS NOT NULL")
+    return (df.select(id_column, F.size("h").alias("n_words"), position, F.explode(F.array(*hashes)).alias("seed"))
+            .where("seed IS NOT NULL"))
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -68,24 +69,28 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     of_items = {mask: length(F.col("h")).isin([n for n in lengths if mask in masks_for(n)])
                 for mask in sorted({mask for n in lengths for mask in masks_for(n)})}
     item_seeds = broadcast_if_small(seeds(items, "item_id", "item_pos", of_items).distinct(), MAX_BROADCAST_SEEDS)
-    hits = (seeds(documents, "doc_id", "doc_pos", dict.fromkeys(of_items, F.lit(True))).join(item_seeds, "seed")
-            .select("doc_id", "item_id", (F.col("doc_pos") - F.col("item_pos")).alias("shift"))
+    hits = (seeds(documents, "doc_id", "doc_pos", dict.fromkeys(of_items, F.lit(True))).drop("n_words")
+            .join(item_seeds, "seed")
+            .select("doc_id", "item_id", "n_words", (F.col("doc_pos") - F.col("item_pos")).alias("shift"))
             .distinct())
-    item_words = broadcast_if_small(items.select("item_id", plain_words(F.col("text")).alias("item")).distinct(),
-                                    MAX_BROADCAST_SEEDS // 10)
-    # Only the stretch of the document beside the item goes on.
-    text = with_once(documents.join(hits.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "shift")).alias("h")),
-                                    "doc_id"), "w", plain_words(F.col("text")))
-    beside = text.select("doc_id", "w", F.explode("h").alias("h")).select("doc_id", "w", "h.item_id", "h.shift")
-    equal = F.transform("item", lambda x, i: F.get(F.col("w"), i + F.col("shift")).eqNullSafe(x).cast("int"))
-    aligned = with_once(beside.join(item_words, "item_id"), "equal", equal).drop("w", "item")
+    item_words = items.select("item_id", plain_words(F.col("text")).alias("item")).distinct()
+    item_words = broadcast_if_small(item_words.withColumn("n_words", F.size("item")), MAX_BROADCAST_SEEDS // 10)
+    # Thousands of items may share an opening that a document repeats, so alignments are
+    # never gathered: each is a row of its own that holds only the words beside the item.
+    hit = with_once(documents.join(hits, "doc_id", "left_semi"), "w", plain_words(F.col("text"))).select("doc_id", "w")
+    places = F.sequence(F.col("shift"), F.col("shift") + F.col("n_words") - 1)
+    beside = hits.join(hit, "doc_id").select(
+        "doc_id", "item_id", "n_words", F.transform(places, lambda i: F.get(F.col("w"), i)).alias("beside"))
+    equal = F.zip_with("item", "beside", lambda x, y: x.eqNullSafe(y).cast("int"))
+    aligned = with_once(beside.join(item_words, ["item_id", "n_words"]), "equal", equal).select("doc_id", "item_id", "equal")
     e = F.col("equal")
     width = F.least(F.lit(WINDOW), F.size(e))
+    total = F.aggregate(e, F.lit(0), lambda a, x: a + x)
     in_window = F.transform(F.sequence(F.lit(1), F.size(e) - width + 1), lambda i: F.aggregate(
         F.slice(e, i, width), F.lit(0), lambda a, x: a + x))
-    passes = F.array_max(in_window) * WINDOW >= F.lit(MIN_EQUAL) * width
-    total = F.aggregate(e, F.lit(0), lambda a, x: a + x)
-    return (aligned.where(passes).groupBy("doc_id", "item_id")
+    enough = lambda n: n * WINDOW >= F.lit(MIN_EQUAL) * width
+    # Most chance alignments have too few equal words in all, which is quicker to see.
+    return (aligned.where(enough(total) & enough(F.array_max(in_window))).groupBy("doc_id", "item_id")
             .agg(F.max(total).alias("equal_words"), F.max(F.size(e)).alias("item_words")))
 
 

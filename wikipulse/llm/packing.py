@@ -26,8 +26,10 @@ from wikipulse.sources.tables import read_table
 
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
-#: Documents packed together by one task; large enough that few gaps stay.
-GROUP_DOCUMENTS = 40_000
+#: Pieces packed together by one task, about; large enough that few gaps stay.
+GROUP_PIECES = 60_000
+#: UTF-8 bytes that a token stands for, about.
+BYTES_PER_TOKEN = 4
 MAX_CACHED_WORDS = 400_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A single space between visible characters always begins a new word of the
@@ -159,9 +161,11 @@ def pack_documents(documents: DataFrame, ranks_file: str, length: int = SEQUENCE
     """Every piece of every document with its ``sequence_id`` and ``offset``.
 
     Pieces are dealt to groups by a hash and packed within their group.  The
-    number of groups follows the number of documents, so a group's size does not.
+    number of groups follows the number of documents and their lengths, so a
+    group's size follows neither.
     """
-    groups = max(1, round(documents.count() / GROUP_DOCUMENTS))
+    expected = 1 + F.coalesce(F.octet_length("text"), F.lit(0)) / (BYTES_PER_TOKEN * length)
+    groups = max(1, round((documents.agg(F.sum(expected)).first()[0] or 0) / GROUP_PIECES))
     pieces = cut_documents(documents, ranks_file, length)
     kind = documents.schema["doc_id"].dataType.simpleString()
 
