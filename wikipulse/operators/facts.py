@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -25,6 +25,35 @@ def fact_sample(facts: DataFrame, n: int = 10) -> DataFrame:
     return facts.limit(n)
 
 
+def fact_sample_per_project(facts: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
+    """``n`` random rows of every project, or all where it has fewer, with the project's row count.
+
+    Every stored row gets a random waiting time, and the ``n`` shortest of a
+    project are drawn.  The times come from a hash of the row and the seed, so the
+    sample does not depend on how rows are ordered or stored.  Equal rows are
+    counted first.  The shortest of ``c`` waiting times follow one another after
+    pauses with means ``1/c, 1/(c-1), ...``, so no more than ``n`` are made however
+    often a row repeats.
+    """
+    if n < 1:
+        raise ValueError("the sample needs at least one row per project")
+    fields = ["page_title", "view_counts", "view_date"]
+    rows = facts.groupBy("project", *fields).agg(F.count(F.lit(1)).alias("copies"))
+
+    def pause(k):
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), k, "project", *fields), 11)
+        return -F.log(1 - bits / F.lit(float(2 ** 53))) / (F.col("copies") - k + 1)
+
+    pauses = F.transform(F.sequence(F.lit(1).cast("bigint"), F.least("copies", F.lit(n))), pause)
+    times = F.transform("pauses", lambda _, k: F.aggregate(F.slice("pauses", 1, k + 1), F.lit(0.0), lambda a, x: a + x))
+    drawn = rows.withColumn("pauses", pauses).select("project", *fields, F.explode(times).alias("time"))
+    order = Window.partitionBy("project").orderBy("time", *fields)
+    sample = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n)
+    counts = rows_per_project(facts).select(F.col("project").alias("counted"), F.col("row_count").alias("project_rows"))
+    return (sample.join(counts, F.col("project").eqNullSafe(F.col("counted")))
+            .select("project", *fields, "project_rows"))
+
+
 def rows_per_project(facts: DataFrame) -> DataFrame:
     """Fact rows (not views) per project; null is its own group."""
     return facts.groupBy("project").agg(F.count(F.lit(1)).alias("row_count"))

@@ -1,4 +1,4 @@
-"""What happens around single pages: bursts of edits, and the first days of new pages."""
+"""What happens around single pages: bursts of edits, the first days of new pages, and daily views."""
 
 from __future__ import annotations
 
@@ -88,6 +88,32 @@ def new_page_uptake(records: DataFrame, lines: DataFrame, sites: DataFrame) -> D
             .select("wiki", "title", "created_at", "creator", *counts))
 
 
+def page_view_history(facts: DataFrame, sites: DataFrame, pages: list[tuple[str, str]]) -> DataFrame:
+    """Daily desktop and mobile views of a few ``(wiki, title)`` pages, for every date in the table.
+
+    Project codes and titles reach the scan as plain values, so on a table written
+    with ``title_lookup`` it skips the row groups without them.  Only the codes of
+    the listed wikis come to the driver.  Dates without views give 0, as do pages
+    that nobody viewed and unknown wikis.  A page listed twice counts once.
+    """
+    pages = sorted(set(pages))
+    sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), F.col(code).alias("project"))
+                                for side, code in (("desktop", "dump_code"), ("mobile", "mobile_code"))]))
+    codes = (sites.where(F.col("db_name").isin([wiki for wiki, _ in pages])).select("db_name", sides.alias("s"))
+             .select("db_name", "s.*").where("project IS NOT NULL").distinct().collect())
+    stored = [(wiki, title, c.side, c.project, title.replace(" ", "_")) for wiki, title in pages for c in codes if c.db_name == wiki]
+    keys = facts.sparkSession.createDataFrame(stored, "wiki string, title string, side string, project string, page_title string")
+    rows = facts.where(F.col("project").isin([c.project for c in codes]) & F.col("page_title").isin([k[-1] for k in stored]))
+    views = lambda side: F.sum(F.when(F.col("side") == side, F.col("view_counts"))).alias(f"{side}_views")
+    daily = (rows.join(F.broadcast(keys), ["project", "page_title"]).groupBy("wiki", "title", "view_date")
+             .agg(views("desktop"), views("mobile")))
+    listed = F.array(*[F.struct(F.lit(wiki).alias("wiki"), F.lit(title).alias("title")) for wiki, title in pages])
+    days = facts.select("view_date").where("view_date IS NOT NULL").distinct()
+    grid = days.select(F.explode(listed.cast("array<struct<wiki:string,title:string>>")).alias("page"), "view_date")
+    return (grid.select("page.*", "view_date").join(daily, ["wiki", "title", "view_date"], "left")
+            .fillna(0, ["desktop_views", "mobile_views"]))
+
+
 PAGE_EVENTS_SQL_CTE = f"""
 {EVENTS_SQL_CTE}, page_events AS MATERIALIZED (
   SELECT kafka_ts, kafka_partition, kafka_offset, is_edit, json_extract_string(value, '$.type') AS type,
@@ -139,3 +165,16 @@ SELECT wiki, title, created_at, creator, coalesce(edits, 0)::BIGINT AS edits, co
        coalesce(views, 0)::BIGINT AS views
 FROM creations LEFT JOIN edited USING (wiki, title) LEFT JOIN viewed USING (wiki, title)
 """
+
+PAGE_VIEW_HISTORY_SQL = """
+WITH pages(wiki, title) AS (VALUES ('enwiki', 'Main Page'), ('enwiki', 'Project:Scratchpad'), ('dewiki', 'Main Page')),
+days AS (SELECT DISTINCT view_date FROM pageview_facts WHERE view_date IS NOT NULL),
+viewed AS (
+  SELECT wiki, title, view_date,
+         sum(view_counts) FILTER (WHERE project IN (SELECT dump_code FROM wiki_sites WHERE db_name = wiki)) AS desktop,
+         sum(view_counts) FILTER (WHERE project IN (SELECT mobile_code FROM wiki_sites WHERE db_name = wiki)) AS mobile
+  FROM pages JOIN pageview_facts ON page_title = replace(title, ' ', '_') GROUP BY ALL
+)
+SELECT wiki, title, view_date, coalesce(desktop, 0)::BIGINT AS desktop_views, coalesce(mobile, 0)::BIGINT AS mobile_views
+FROM pages CROSS JOIN days LEFT JOIN viewed USING (wiki, title, view_date)
+"""

@@ -18,8 +18,6 @@ from wikipulse.sources.tables import DUMP_LINES, PAGEVIEW_FACTS, WIKI_SITES, rea
 
 log = logging.getLogger(__name__)
 
-SLICE_DAY = date(2024, 3, 1)
-
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_fact_table(spark, table_path(tables_dir, PAGEVIEW_FACTS))
@@ -73,6 +71,11 @@ def fact_sample(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return of.fact_sample(_facts(spark, tables_dir), n)
 
 
+def fact_sample_per_project(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = 0) -> DataFrame:
+    """A random sample of the same size from every project, to inspect small wikis as well as large ones."""
+    return of.fact_sample_per_project(_facts(spark, tables_dir), n, seed)
+
+
 def rows_per_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows (not views) per project; null is its own group."""
     return of.rows_per_project(_facts(spark, tables_dir))
@@ -93,11 +96,6 @@ def null_project_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return of.null_project_rows(_facts(spark, tables_dir))
 
 
-def fact_date_slice(spark: SparkSession, tables_dir: str, day: date = SLICE_DAY) -> DataFrame:
-    """All rows of one date; on a partitioned table only that partition is read."""
-    return read_fact_table(spark, table_path(tables_dir, PAGEVIEW_FACTS), day)
-
-
 def fact_project_filter(spark: SparkSession, tables_dir: str, project: str | None = "en") -> DataFrame:
     """Rows of one project (exact match); ``None`` keeps every row."""
     return of.project_filter(_facts(spark, tables_dir), project)
