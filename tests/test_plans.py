@@ -4,6 +4,7 @@ import os
 
 from wikipulse.operators import rollups, sites
 from wikipulse.sources.facts import read_fact_table
+from wikipulse.sources import tables
 from wikipulse.sources.tables import read_table
 
 
@@ -54,3 +55,11 @@ def test_broadcast_falls_back_above_the_bound(spark):
     hinted = broadcast_if_small(rows, 100)._jdf.queryExecution().analyzed().toString()
     assert "strategy=broadcast" in hinted
     assert broadcast_if_small(rows, 5) is rows
+
+
+def test_partitions_grow_with_their_text(spark, monkeypatch):
+    monkeypatch.setattr(tables, "PARTITION_TEXT_BYTES", 100)
+    cores = spark.sparkContext.defaultParallelism
+    texts = spark.range(40 * cores).selectExpr("repeat('é', 5) AS value")
+    assert tables.spread_text(texts, "value").rdd.getNumPartitions() == 4 * cores
+    assert tables.spread_text(texts.limit(0), "value").rdd.getNumPartitions() == cores

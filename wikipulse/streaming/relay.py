@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wikipulse.operators import feed as ofeed
 from wikipulse.sinks.batch_writers import BatchWriter
-from wikipulse.sources.tables import spread
+from wikipulse.sources.tables import spread_text
 from wikipulse.streaming.runner import AVAILABLE_NOW, run_to_end, start_foreach_batch
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ class FeedRelay:
         self.stats = RelayStats()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        frames = ofeed.classify_frames(ofeed.decode_frames(spread(batch)), self.wiki).persist()
+        frames = ofeed.classify_frames(ofeed.decode_frames(spread_text(batch, "body")), self.wiki).persist()
         try:
             counts = {r["kind"]: r["count"] for r in frames.groupBy("kind").count().collect()}
             self.topic_writer.write(frames.where(F.col("kind") == "relay").select(
